@@ -149,3 +149,63 @@ def reset_aware_plug_energy(readings: DataFrame, slot_hours: int = 6) -> DataFra
     return steps.groupBy(*cell).agg(
         F.sum("step").alias("energy"), F.sum("reset").cast("int").alias("resets")
     )
+
+
+# Reference SQL (DuckDB) for the cell table and the reports read from it.
+
+CELL_TABLE_SQL = """
+WITH w AS (
+  SELECT house_id, plug_id, CAST(ts // 86400 AS INTEGER) AS day,
+         CAST((ts % 86400) // 21600 AS INTEGER) AS slot, ts, value,
+         CAST(ts AS HUGEINT) * 4294967296 + id AS k
+  FROM plug_readings WHERE property = 0 AND value IS NOT NULL AND isfinite(value)
+)
+SELECT house_id, plug_id, day, slot,
+       arg_min(ts, k) AS first_ts, arg_min(value, k) AS first_value,
+       arg_max(ts, k) AS last_ts, arg_max(value, k) AS last_value,
+       arg_max(value, k) - arg_min(value, k) AS energy, count(*) AS readings_count,
+       slot IN (1, 2) AND isodow(DATE '1970-01-01' + day) <= 5 AS is_peak
+FROM w GROUP BY house_id, plug_id, day, slot
+"""
+
+FIRST_READING_SQL = f"SELECT house_id, plug_id, day, slot, first_ts, first_value FROM ({CELL_TABLE_SQL})"
+
+LAST_READING_SQL = f"SELECT house_id, plug_id, day, slot, last_ts, last_value FROM ({CELL_TABLE_SQL})"
+
+PLUG_SLOT_ENERGY_SQL = f"""
+SELECT house_id, plug_id, day, slot, energy, readings_count, is_peak FROM ({CELL_TABLE_SQL})
+"""
+
+FILTER_TARIFF_SQL = f"""
+SELECT house_id, plug_id, day, slot, energy FROM ({CELL_TABLE_SQL}) WHERE is_peak
+"""
+
+HOUSE_COUNTER_BOUNDS_SQL = f"""
+SELECT house_id, day, slot, sum(first_value) AS opening, sum(last_value) AS closing, count(*) AS plugs
+FROM ({CELL_TABLE_SQL}) GROUP BY house_id, day, slot
+"""
+
+TIME_BUCKETS_SQL = """
+SELECT id, ts, CAST(ts // 86400 AS INTEGER) AS day, CAST((ts % 86400) // 21600 AS INTEGER) AS slot,
+       CAST(dayofweek(DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER)) + 1 AS INTEGER) AS day_of_week,
+       (ts % 86400) // 21600 IN (1, 2)
+         AND isodow(DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER)) <= 5 AS is_peak
+FROM plug_readings
+"""
+
+RESET_AWARE_PLUG_ENERGY_SQL = """
+WITH d AS (
+  SELECT DISTINCT id, ts, value, house_id, household_id, plug_id FROM plug_readings
+  WHERE property = 0 AND value IS NOT NULL AND isfinite(value)
+), s AS (
+  SELECT house_id, household_id, plug_id, CAST(ts // 86400 AS INTEGER) AS day,
+         CAST((ts % 86400) // 21600 AS INTEGER) AS slot, value,
+         lag(value) OVER (PARTITION BY house_id, household_id, plug_id, ts // 86400, (ts % 86400) // 21600
+                          ORDER BY ts, id) AS prev
+  FROM d
+)
+SELECT house_id, household_id, plug_id, day, slot,
+       sum(CASE WHEN prev IS NULL THEN 0.0 WHEN value - prev >= 0 THEN value - prev ELSE value END) AS energy,
+       CAST(count(*) FILTER (WHERE prev IS NOT NULL AND value - prev < 0) AS INTEGER) AS resets
+FROM s GROUP BY ALL
+"""

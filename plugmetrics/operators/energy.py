@@ -151,3 +151,86 @@ def energy_rollup(readings: DataFrame) -> DataFrame:
         .agg(F.sum("energy").alias("energy"), F.count(F.lit(1)).alias("cells"), level.alias("level"))
         .select("level", "house_id", "household_id", "plug_id", "energy", "cells")
     )
+
+
+# Reference SQL (DuckDB) for the energy reports.
+
+def _cells_sql(meter: str) -> str:
+    return f"""
+WITH w AS (
+  SELECT {meter}, CAST(ts // 86400 AS INTEGER) AS day,
+         CAST((ts % 86400) // 21600 AS INTEGER) AS slot, value,
+         CAST(ts AS HUGEINT) * 4294967296 + id AS k
+  FROM plug_readings WHERE property = 0 AND value IS NOT NULL AND isfinite(value)
+)
+SELECT {meter}, day, slot, arg_max(value, k) - arg_min(value, k) AS energy,
+       slot IN (1, 2) AND isodow(DATE '1970-01-01' + day) <= 5 AS is_peak
+FROM w GROUP BY ALL
+"""
+
+
+PLUG_CELLS_SQL = _cells_sql("house_id, plug_id")
+HOUSEHOLD_CELLS_SQL = _cells_sql("house_id, household_id, plug_id")
+
+HOUSE_SLOT_ENERGY_SQL = f"""
+SELECT house_id, day, slot, sum(energy) AS energy FROM ({PLUG_CELLS_SQL}) GROUP BY ALL
+"""
+
+SLOT_ENERGY_STATS_SQL = f"""
+SELECT house_id, slot, avg(energy) AS mean_energy, stddev_samp(energy) AS stddev_energy
+FROM ({HOUSE_SLOT_ENERGY_SQL}) GROUP BY ALL
+"""
+
+SLOT_ENERGY_MEAN_SQL = f"""
+SELECT house_id, slot, avg(energy) AS mean_energy, count(*) AS days
+FROM ({HOUSE_SLOT_ENERGY_SQL}) GROUP BY ALL
+"""
+
+SLOT_ENERGY_STDDEV_SQL = f"""
+SELECT house_id, slot, stddev_samp(energy) AS stddev_energy FROM ({HOUSE_SLOT_ENERGY_SQL}) GROUP BY ALL
+"""
+
+SLOT_DEVIATION_SQL = f"""
+SELECT house_id, day, slot, energy, mean_energy, (energy - mean_energy) ^ 2 AS squared_deviation
+FROM (SELECT *, avg(energy) OVER (PARTITION BY house_id, slot) AS mean_energy
+      FROM ({HOUSE_SLOT_ENERGY_SQL}))
+"""
+
+HOUSEHOLD_SLOT_ENERGY_STATS_SQL = f"""
+SELECT house_id, slot, avg(energy) AS mean_energy, stddev_samp(energy) AS stddev_energy
+FROM (SELECT house_id, day, slot, sum(energy) AS energy FROM ({HOUSEHOLD_CELLS_SQL}) GROUP BY ALL)
+GROUP BY ALL
+"""
+
+DAILY_HOUSE_ENERGY_SQL = f"""
+SELECT house_id, day, sum(energy) AS energy, CAST(count(*) AS INTEGER) AS slots
+FROM ({HOUSE_SLOT_ENERGY_SQL}) GROUP BY ALL
+"""
+
+CUMULATIVE_HOUSE_ENERGY_SQL = f"""
+SELECT house_id, day, energy,
+       sum(energy) OVER (PARTITION BY house_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS running_energy
+FROM ({DAILY_HOUSE_ENERGY_SQL})
+"""
+
+WEEKLY_TARIFF_ENERGY_SQL = f"""
+SELECT house_id, DATE '1970-01-01' + (day - (day + 3) % 7) AS week_start, is_peak,
+       sum(energy) AS energy, count(*) AS cells
+FROM ({PLUG_CELLS_SQL}) GROUP BY ALL
+"""
+
+PEAK_SHARE_SQL = f"""
+SELECT house_id, peak_energy, offpeak_energy,
+       CASE WHEN peak_energy + offpeak_energy <> 0 THEN peak_energy / (peak_energy + offpeak_energy) END AS peak_share
+FROM (SELECT house_id, sum(CASE WHEN is_peak THEN energy ELSE 0 END) AS peak_energy,
+             sum(CASE WHEN NOT is_peak THEN energy ELSE 0 END) AS offpeak_energy
+      FROM ({PLUG_CELLS_SQL}) GROUP BY house_id)
+"""
+
+PLUG_ENERGY_RANK_SQL = f"""
+SELECT house_id, CAST(rank AS INTEGER) AS rank, plug_id, total_energy FROM (
+  SELECT house_id, plug_id, total_energy,
+         row_number() OVER (PARTITION BY house_id ORDER BY total_energy DESC, plug_id) AS rank
+  FROM (SELECT house_id, plug_id, sum(energy) AS total_energy FROM ({PLUG_CELLS_SQL}) GROUP BY ALL))
+WHERE rank <= 3
+"""

@@ -138,3 +138,56 @@ def standby_plugs(readings: DataFrame, standby_watts: float = 5.0) -> DataFrame:
         .agg(F.max("value").alias("max_load"), F.count(F.lit(1)).alias("readings"))
         .filter(F.col("max_load") <= F.lit(standby_watts))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# each report returns; the tests compare the Spark plans with it.
+
+USABLE_LOAD_SQL = """
+SELECT * FROM plug_readings
+WHERE property = 1 AND value IS NOT NULL AND isfinite(value)
+"""
+
+HOUSE_LOAD_SQL = f"""
+SELECT house_id, ts, sum(value) AS total_load, count(*) AS readings_count
+FROM ({USABLE_LOAD_SQL}) GROUP BY house_id, ts
+"""
+
+LOAD_OVER_THRESHOLD_SQL = f"""
+SELECT house_id, ts, total_load FROM ({HOUSE_LOAD_SQL}) WHERE total_load >= 350
+"""
+
+PEAK_LOAD_HOUSES_SQL = f"""
+SELECT house_id, max(total_load) AS max_load
+FROM ({LOAD_OVER_THRESHOLD_SQL}) GROUP BY house_id
+"""
+
+MAX_HOUSE_LOAD_SQL = f"""
+WITH h AS ({HOUSE_LOAD_SQL}),
+m AS (SELECT house_id, max(total_load) AS max_load FROM h GROUP BY house_id)
+SELECT m.house_id, m.max_load, min(h.ts) AS peak_ts
+FROM m JOIN h ON h.house_id = m.house_id AND h.total_load = m.max_load
+GROUP BY m.house_id, m.max_load
+"""
+
+TOP_PEAK_HOUSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY max_load DESC, house_id) AS INTEGER) AS rank, house_id, max_load
+FROM ({MAX_HOUSE_LOAD_SQL}) ORDER BY max_load DESC, house_id LIMIT 10
+"""
+
+SLOT_LOAD_STATS_SQL = f"""
+SELECT house_id, CAST((ts % 86400) // 21600 AS INTEGER) AS slot,
+       avg(total_load) AS mean_load, stddev_samp(total_load) AS stddev_load
+FROM ({HOUSE_LOAD_SQL}) GROUP BY ALL
+"""
+
+HOUSE_HOURLY_LOAD_PROFILE_SQL = f"""
+SELECT house_id, CAST((ts % 86400) // 3600 AS INTEGER) AS hour,
+       avg(total_load) AS mean_load, max(total_load) AS max_load, count(*) AS instants
+FROM ({HOUSE_LOAD_SQL}) GROUP BY ALL
+"""
+
+STANDBY_PLUGS_SQL = f"""
+SELECT house_id, household_id, plug_id, max(value) AS max_load, count(*) AS readings
+FROM ({USABLE_LOAD_SQL}) GROUP BY ALL HAVING max(value) <= 5
+"""

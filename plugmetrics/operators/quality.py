@@ -156,3 +156,62 @@ def late_readings(readings: DataFrame, allowed_delay: int = 3600, id_block: int
         .filter(F.col("max_seen_ts").isNotNull() & (F.col("ts") < F.col("max_seen_ts") - allowed_delay))
         .select("id", "ts", "house_id", "max_seen_ts", (F.col("max_seen_ts") - F.col("ts")).alias("delay"))
     )
+
+
+# Reference SQL (DuckDB) for the data-quality reports.
+
+DEDUPE_READINGS_SQL = """
+SELECT DISTINCT id, ts, value, property, plug_id, household_id, house_id FROM plug_readings
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT id, any_value(house_id) AS house_id, count(*) AS copies FROM plug_readings
+GROUP BY id HAVING count(*) >= 2
+"""
+
+INVALID_VALUES_SQL = """
+SELECT house_id, reason, count(*) AS readings FROM (
+  SELECT house_id, CASE WHEN property NOT IN (0, 1) THEN 'unknown_property'
+                        WHEN value IS NULL THEN 'null_value'
+                        WHEN isnan(value) THEN 'nan_value'
+                        WHEN isinf(value) THEN 'infinite_value' END AS reason
+  FROM plug_readings)
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+TIMESTAMP_TIES_SQL = """
+SELECT house_id, household_id, plug_id, ts, count(DISTINCT id) AS readings,
+       min(value) AS min_value, max(value) AS max_value
+FROM plug_readings WHERE property = 0 GROUP BY ALL HAVING count(DISTINCT id) >= 2
+"""
+
+METER_INVENTORY_SQL = f"""
+SELECT house_id, household_id, plug_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE property = 1) AS load_readings,
+       count(*) FILTER (WHERE property = 0) AS work_readings,
+       count(*) FILTER (WHERE property NOT IN (0, 1)) AS other_readings,
+       count(*) FILTER (WHERE value IS NULL OR isnan(value) OR isinf(value)) AS unusable
+FROM ({DEDUPE_READINGS_SQL}) GROUP BY ALL
+"""
+
+PLUG_ID_COLLISIONS_SQL = """
+SELECT house_id, plug_id, count(DISTINCT household_id) AS households, count(*) AS readings
+FROM plug_readings GROUP BY ALL HAVING count(DISTINCT household_id) >= 2
+"""
+
+DAILY_READING_COUNTS_SQL = """
+SELECT house_id, CAST(ts // 86400 AS INTEGER) AS day,
+       count(*) FILTER (WHERE property = 1) AS load_readings,
+       count(*) FILTER (WHERE property = 0) AS work_readings,
+       count(*) FILTER (WHERE property NOT IN (0, 1)) AS other_readings,
+       count(DISTINCT (household_id, plug_id)) AS meters
+FROM plug_readings GROUP BY ALL
+"""
+
+LATE_READINGS_SQL = """
+SELECT id, ts, house_id, max_seen_ts, max_seen_ts - ts AS delay FROM (
+  SELECT id, ts, house_id,
+         max(ts) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ts
+  FROM (SELECT DISTINCT id, ts, house_id FROM plug_readings))
+WHERE ts < max_seen_ts - 3600
+"""

@@ -134,3 +134,39 @@ def load_sessions(readings: DataFrame, on_watts: float = 10.0, max_gap: int = 90
         )
         .drop("session_no")
     )
+
+
+# Reference SQL (DuckDB): the same scans with windows over whole meters.
+
+COUNTER_RESETS_SQL = """
+SELECT house_id, household_id, plug_id, id, ts, value, prev AS previous_value, prev - value AS drop FROM (
+  SELECT *, lag(value) OVER (PARTITION BY house_id, household_id, plug_id ORDER BY ts, id) AS prev
+  FROM (SELECT DISTINCT id, ts, value, house_id, household_id, plug_id FROM plug_readings
+        WHERE property = 0 AND value IS NOT NULL AND isfinite(value)))
+WHERE value < prev
+"""
+
+REPORTING_GAPS_SQL = """
+SELECT house_id, household_id, plug_id, property, prev AS gap_start, ts AS gap_end, ts - prev AS gap_seconds FROM (
+  SELECT *, lag(ts) OVER (PARTITION BY house_id, household_id, plug_id, property ORDER BY ts) AS prev
+  FROM (SELECT DISTINCT house_id, household_id, plug_id, property, ts FROM plug_readings
+        WHERE property IN (0, 1)))
+WHERE ts - prev > 21600
+"""
+
+LOAD_SESSIONS_SQL = """
+WITH d AS (
+  SELECT DISTINCT id, ts, value, house_id, household_id, plug_id FROM plug_readings
+  WHERE property = 1 AND value IS NOT NULL AND isfinite(value) AND value > 10
+), s AS (
+  SELECT *, CASE WHEN lag(ts) OVER m IS NULL OR ts - lag(ts) OVER m > 900 THEN 1 ELSE 0 END AS starts
+  FROM d WINDOW m AS (PARTITION BY house_id, household_id, plug_id ORDER BY ts, id)
+), n AS (
+  SELECT *, sum(starts) OVER (PARTITION BY house_id, household_id, plug_id ORDER BY ts, id
+                              ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM s
+)
+SELECT house_id, household_id, plug_id, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS readings, max(value) AS max_load
+FROM n GROUP BY house_id, household_id, plug_id, session_no
+"""

@@ -56,3 +56,46 @@ def tariff_gap_ranking(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
 def household_tariff_gap_ranking(readings: DataFrame) -> DataFrame:
     """:func:`tariff_gap_ranking` with meters keyed by house, household and plug."""
     return tariff_gap_ranking(readings, HOUSEHOLD_METER)
+
+
+# Reference SQL (DuckDB) for the tariff reports.
+
+def _cells_sql(meter: str) -> str:
+    return f"""
+WITH w AS (
+  SELECT {meter}, CAST(ts // 86400 AS INTEGER) AS day,
+         CAST((ts % 86400) // 21600 AS INTEGER) AS slot, value,
+         CAST(ts AS HUGEINT) * 4294967296 + id AS k
+  FROM plug_readings WHERE property = 0 AND value IS NOT NULL AND isfinite(value)
+)
+SELECT {meter}, day, slot, arg_max(value, k) - arg_min(value, k) AS energy,
+       slot IN (1, 2) AND isodow(DATE '1970-01-01' + day) <= 5 AS is_peak
+FROM w GROUP BY ALL
+"""
+
+
+def _gap_sql(meter: str) -> str:
+    return f"""
+SELECT {meter}, peak_mean, offpeak_mean, peak_mean - offpeak_mean AS gap FROM (
+  SELECT {meter}, avg(energy) FILTER (WHERE is_peak) AS peak_mean,
+         avg(energy) FILTER (WHERE NOT is_peak) AS offpeak_mean
+  FROM ({_cells_sql(meter)}) GROUP BY ALL)
+WHERE peak_mean IS NOT NULL AND offpeak_mean IS NOT NULL
+"""
+
+
+TARIFF_MEAN_SQL = f"""
+SELECT house_id, plug_id, is_peak, avg(energy) AS mean_energy, count(*) AS cells
+FROM ({_cells_sql("house_id, plug_id")}) GROUP BY ALL
+"""
+
+TARIFF_GAP_SQL = _gap_sql("house_id, plug_id")
+
+TARIFF_GAP_RANKING_SQL = f"""
+SELECT house_id, plug_id, gap FROM ({TARIFF_GAP_SQL}) ORDER BY gap DESC, house_id, plug_id
+"""
+
+HOUSEHOLD_TARIFF_GAP_RANKING_SQL = f"""
+SELECT house_id, household_id, plug_id, gap FROM ({_gap_sql("house_id, household_id, plug_id")})
+ORDER BY gap DESC, house_id, household_id, plug_id
+"""

@@ -167,3 +167,27 @@ def read_result_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame
         name: spark.read.parquet(f"{out}/{name}")
         for name in ("peak_load_houses", "slot_energy_stats", "tariff_gap_ranking")
     }
+
+
+# Reference SQL (DuckDB) for reading tuple-text result lines.
+
+EXPORT_CSV_SQL = r"""
+SELECT result_dir, part_file, line_no, csv_line,
+       TRY_CAST(f[1] AS INTEGER) AS house_id,
+       CASE WHEN regexp_extract(result_dir, '([^/]*)/*$', 1) <> 'query1output' THEN TRY_CAST(f[2] AS INTEGER) END AS second_key,
+       TRY_CAST(trim(f[len(f)]) AS DOUBLE) AS value
+FROM (SELECT *, replace(replace(line, '(', ''), ')', '') AS csv_line,
+             string_split(replace(replace(line, '(', ''), ')', ''), ',') AS f
+      FROM result_parts)
+"""
+
+EXPORT_DOCUMENTS_SQL = f"""
+SELECT result_dir, part_file, line_no, result, house_id,
+       CASE WHEN result IN ('query2mean', 'query2standardDeviation') THEN second_key END AS slot,
+       CASE WHEN result = 'query3' THEN second_key END AS plug_id,
+       CASE WHEN result = 'query1output' AND NOT isnan(value) THEN value END AS max_load,
+       CASE WHEN result = 'query2mean' AND NOT isnan(value) THEN value END AS mean_energy,
+       CASE WHEN result = 'query2standardDeviation' AND NOT isnan(value) THEN value END AS stddev_energy,
+       CASE WHEN result = 'query3' AND NOT isnan(value) THEN value END AS gap
+FROM (SELECT *, regexp_extract(result_dir, '([^/]*)/*$', 1) AS result FROM ({EXPORT_CSV_SQL}))
+"""
