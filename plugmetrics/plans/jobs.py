@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.operators import cells, energy, load, quality, sequence, tariff
+from plugmetrics.operators import analytics, cells, energy, load, quality, sequence, tariff
 from plugmetrics.plans import export
 from plugmetrics.plans.report import report_results
 from plugmetrics.schema import GAP_RESULT, PEAK_RESULT, READING_COLUMNS
@@ -241,6 +241,25 @@ def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.load_sessions(read_readings(spark, data_dir))
 
 
+# Analytics.
+
+
+def load_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.load_outliers(read_readings(spark, data_dir))
+
+
+def load_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.load_anomaly_detection(read_readings(spark, data_dir))
+
+
+def slot_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.slot_energy_forecast(read_readings(spark, data_dir))
+
+
+def plug_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.plug_profile_clusters(read_readings(spark, data_dir))
+
+
 # Landed lines.
 
 
