@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plugmetrics.operators import analytics, cells, energy, load, quality, sequence, tariff
 from plugmetrics.plans import export
 from plugmetrics.plans.report import report_results
-from plugmetrics.schema import GAP_RESULT, PEAK_RESULT, READING_COLUMNS
+from plugmetrics.schema import GAP_RESULT, MEAN_RESULT, PEAK_RESULT, READING_COLUMNS, STDDEV_RESULT
 from plugmetrics.session import work_path
 from plugmetrics.sources import landing, lines
 from plugmetrics.sources.readings import read_raw_lines, read_readings, read_result_parts
@@ -25,16 +25,18 @@ from plugmetrics.sources.readings import read_raw_lines, read_readings, read_res
 
 
 def peak_load_houses(spark: SparkSession, data_dir: str, threshold: float = load.THRESHOLD) -> DataFrame:
-    """Houses whose combined load reaches ``threshold``; also written as ``query1output``."""
-    result = load.peak_load_houses(read_readings(spark, data_dir), threshold)
+    """Houses whose combined load reaches ``threshold``; also written as ``query1output``.
+
+    The result has one row per house, so it is cached once and both the text
+    output and the returned frame read it from the cache.
+    """
+    result = load.peak_load_houses(read_readings(spark, data_dir), threshold).persist()
     out = work_path(spark, "peak-load-houses")
-    result.write.parquet(f"{out}/table")
-    written = spark.read.parquet(f"{out}/table")
     export.write_tuple_text(
-        written.select("house_id", F.lit(None).cast("int").alias("second_key"), F.col("max_load").alias("value")),
+        result.select("house_id", F.lit(None).cast("int").alias("second_key"), F.col("max_load").alias("value")),
         f"{out}/{PEAK_RESULT}",
     )
-    return written
+    return result
 
 
 def house_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,33 +75,35 @@ def standby_plugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slot energy mean and deviation; also written as ``query2mean`` and ``query2standardDeviation``."""
-    result = energy.slot_energy_stats(read_readings(spark, data_dir))
+    """Slot energy mean and deviation; also written as ``query2mean`` and ``query2standardDeviation``.
+
+    One row per house and slot: the result is cached once for both outputs.
+    """
+    result = energy.slot_energy_stats(read_readings(spark, data_dir)).persist()
     out = work_path(spark, "slot-energy-stats")
-    result.write.parquet(f"{out}/table")
-    written = spark.read.parquet(f"{out}/table")
     export.write_tuple_text(
-        written.select("house_id", F.col("slot").alias("second_key"), F.col("mean_energy").alias("value")),
-        f"{out}/query2mean",
+        result.select("house_id", F.col("slot").alias("second_key"), F.col("mean_energy").alias("value")),
+        f"{out}/{MEAN_RESULT}",
     )
     export.write_tuple_text(
-        written.select("house_id", F.col("slot").alias("second_key"), F.col("stddev_energy").alias("value")),
-        f"{out}/query2standardDeviation",
+        result.select("house_id", F.col("slot").alias("second_key"), F.col("stddev_energy").alias("value")),
+        f"{out}/{STDDEV_RESULT}",
     )
-    return written
+    return result
 
 
 def tariff_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plugs ranked by tariff gap; also written, in order, as ``query3``."""
-    result = tariff.tariff_gap_ranking(read_readings(spark, data_dir))
+    """Plugs ranked by tariff gap; also written, in order, as ``query3``.
+
+    One row per meter: the sorted result is cached once for both outputs.
+    """
+    result = tariff.tariff_gap_ranking(read_readings(spark, data_dir)).persist()
     out = work_path(spark, "tariff-gap-ranking")
-    result.write.parquet(f"{out}/table")
-    written = tariff.rank_by_gap(spark.read.parquet(f"{out}/table"))
     export.write_tuple_text(
-        written.select("house_id", F.col("plug_id").alias("second_key"), F.col("gap").alias("value")),
+        result.select("house_id", F.col("plug_id").alias("second_key"), F.col("gap").alias("value")),
         f"{out}/{GAP_RESULT}",
     )
-    return written
+    return result
 
 
 def first_reading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,16 @@ def read_reading_text(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def report_results(readings: DataFrame, threshold: float = THRESHOLD, meter_keys=PLUG_METER):
-    """``(peaks, stats, gaps)`` of a readings frame; ``gaps`` is sorted."""
+    """``(peaks, stats, gaps)`` of a readings frame; ``gaps`` is sorted.
+
+    The cell table is checkpointed (both energy reports read it); the three
+    results have one row per house, house slot or meter and are cached, since
+    each is written and returned.
+    """
     cells = cell_table(readings, meter_keys).checkpoint()
-    peaks = peak_load_houses(readings, threshold)
-    stats = slot_stats_from_daily(house_slot_energy_from_cells(cells))
-    gaps = rank_by_gap(tariff_gap_from_cells(cells, meter_keys), meter_keys)
+    peaks = peak_load_houses(readings, threshold).persist()
+    stats = slot_stats_from_daily(house_slot_energy_from_cells(cells)).persist()
+    gaps = rank_by_gap(tariff_gap_from_cells(cells, meter_keys), meter_keys).persist()
     return peaks, stats, gaps
 
 
