@@ -5,7 +5,9 @@ A first windowed aggregate sums each house's load per second, a second one
 takes the largest of those totals per six-hour window. With a watermark both
 aggregates run in append mode: a window is emitted once, when the watermark
 passes its end, and readings older than the watermark are dropped instead of
-reopening a window that was already emitted.
+reopening a window that was already emitted. With chained stateful operators
+Spark judges lateness against the watermark of the previous micro-batch, so a
+reading is dropped once that watermark has passed it.
 """
 
 from __future__ import annotations
