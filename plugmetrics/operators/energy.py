@@ -79,6 +79,16 @@ def slot_deviation(readings: DataFrame) -> DataFrame:
     )
 
 
+def reset_aware_slot_energy_stats(readings: DataFrame) -> DataFrame:
+    """Slot energy statistics from reset-aware cells of physical meters.
+
+    Meters are keyed by house, household and plug, and a falling counter counts
+    as a restart, so no cell is negative; otherwise as :func:`slot_energy_stats`.
+    """
+    daily = house_slot_energy_from_cells(reset_aware_plug_energy(readings))
+    return slot_stats_from_daily(daily)
+
+
 def daily_house_energy(readings: DataFrame) -> DataFrame:
     """Energy per house and UTC day, with the number of slots that had data."""
     return (
@@ -234,3 +244,20 @@ SELECT house_id, CAST(rank AS INTEGER) AS rank, plug_id, total_energy FROM (
   FROM (SELECT house_id, plug_id, sum(energy) AS total_energy FROM ({PLUG_CELLS_SQL}) GROUP BY ALL))
 WHERE rank <= 3
 """
+
+RESET_AWARE_SLOT_ENERGY_STATS_SQL = """
+WITH d AS (
+  SELECT DISTINCT id, ts, value, house_id, household_id, plug_id FROM plug_readings
+  WHERE property = 0 AND value IS NOT NULL AND isfinite(value)
+), s AS (
+  SELECT house_id, CAST(ts // 86400 AS INTEGER) AS day, CAST((ts % 86400) // 21600 AS INTEGER) AS slot, value,
+         lag(value) OVER (PARTITION BY house_id, household_id, plug_id, ts // 86400, (ts % 86400) // 21600
+                          ORDER BY ts, id) AS prev
+  FROM d
+), h AS (
+  SELECT house_id, day, slot,
+         sum(CASE WHEN prev IS NULL THEN 0.0 WHEN value - prev >= 0 THEN value - prev ELSE value END) AS energy
+  FROM s GROUP BY ALL
+)
+SELECT house_id, slot, avg(energy) AS mean_energy, stddev_samp(energy) AS stddev_energy FROM h GROUP BY ALL
+"""

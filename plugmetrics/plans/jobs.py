@@ -147,6 +147,10 @@ def household_slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return energy.household_slot_energy_stats(read_readings(spark, data_dir))
 
 
+def reset_aware_slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.reset_aware_slot_energy_stats(read_readings(spark, data_dir))
+
+
 def daily_house_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.daily_house_energy(read_readings(spark, data_dir))
 
@@ -288,6 +292,11 @@ def ingest_zero_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/readings")
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid landed lines with their text and reason, as ingestion quarantines them."""
+    return lines.quarantined_lines(lines.judge_lines(read_raw_lines(spark, data_dir)))
+
+
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_verdicts(read_raw_lines(spark, data_dir))
 

@@ -31,7 +31,8 @@ RAW_LINES_SCHEMA = T.StructType(
 )
 
 # The default meter key merges plugs that share an id across households of one
-# house, as the original report did. Pass HOUSEHOLD_METER to keep them apart.
+# house, as the first version of the reports did. Pass HOUSEHOLD_METER to keep
+# them apart.
 PLUG_METER = ("house_id", "plug_id")
 HOUSEHOLD_METER = ("house_id", "household_id", "plug_id")
 

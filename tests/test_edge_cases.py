@@ -84,7 +84,7 @@ def test_tariff_gap_ranking_order(edge):
     assert got == [(1, 0, 4.0), (0, 1, 1.25)]
 
 
-def test_reference_weekend_days_give_the_overflowed_gap(edge):
+def test_weekend_days_parameter_moves_the_tariff(edge):
     from plugmetrics.operators.cells import cell_table
     from plugmetrics.operators.tariff import tariff_gap_from_cells
 
