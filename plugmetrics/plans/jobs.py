@@ -273,23 +273,18 @@ def plug_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid landed lines as typed readings; the quarantine and the readings are written."""
-    judged = lines.judge_lines(read_raw_lines(spark, data_dir)).persist()
     out = work_path(spark, "ingest-readings")
-    lines.quarantined_lines(judged).write.parquet(f"{out}/quarantine")
-    lines.valid_readings(judged).write.parquet(f"{out}/readings")
-    judged.unpersist()
-    return spark.read.parquet(f"{out}/readings")
+    lines.write_judged(lines.judge_lines(read_raw_lines(spark, data_dir)), out)
+    return lines.read_judged_readings(spark, out)
 
 
 def ingest_zero_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines parsed with bad lines as all-zero readings; non-finite lines quarantined."""
-    raw = read_raw_lines(spark, data_dir).persist()
-    readings, bad = lines.ingest_zero_row(raw)
     out = work_path(spark, "ingest-zero-row")
-    bad.write.parquet(f"{out}/quarantine")
-    readings.write.parquet(f"{out}/readings")
-    raw.unpersist()
-    return spark.read.parquet(f"{out}/readings")
+    lines.write_judged(lines.judge_lines(read_raw_lines(spark, data_dir)), out)
+    judged = spark.read.parquet(out)
+    readings, _ = lines.ingest_zero_row_judged(judged)
+    return readings
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

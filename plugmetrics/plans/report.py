@@ -1,9 +1,9 @@
 """The batch report: one reading file in, four result folders out.
 
-The job parses the input lines with the ingest validator (bad lines go to a
-quarantine folder with their reason), lands the valid readings once as Parquet
-under the shared checkpoint folder, and computes the three reports from that
-table: peak-load houses, slot energy statistics and the tariff-gap ranking.
+The job parses the input lines with the ingest validator and lands all judged
+lines once as Parquet under the shared checkpoint folder, partitioned by
+verdict; bad lines are copied to a quarantine folder with their reason, and the
+three reports are computed from the valid partition: peak-load houses, slot energy statistics and the tariff-gap ranking.
 The cell table, which both energy reports need, is computed once and
 checkpointed, so the readings are aggregated a single time.
 """
@@ -20,7 +20,7 @@ from plugmetrics.operators.tariff import rank_by_gap, tariff_gap_from_cells
 from plugmetrics.plans.export import tagged_results, write_report
 from plugmetrics.schema import PLUG_METER
 from plugmetrics.session import work_path
-from plugmetrics.sources.lines import judge_lines, quarantined_lines, valid_readings
+from plugmetrics.sources.lines import judge_lines, read_judged_quarantine, read_judged_readings, write_judged
 
 
 def read_reading_text(spark: SparkSession, input_path: str) -> DataFrame:
@@ -57,13 +57,12 @@ def run_report(
     input lines under ``out_dir/quarantine``. Returns the written results as
     ``(result, house_id, second_key, value)`` rows.
     """
-    judged = judge_lines(read_reading_text(spark, input_path))
-    judged.persist()
-    quarantined_lines(judged, keys=("file_path",)).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
     landed = work_path(spark, "report-readings")
-    valid_readings(judged, keys=()).write.parquet(landed)
-    judged.unpersist()
-    readings = spark.read.parquet(landed)
+    write_judged(judge_lines(read_reading_text(spark, input_path)), landed, keys=("file_path",))
+    read_judged_quarantine(spark, landed, keys=("file_path",)).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/quarantine"
+    )
+    readings = read_judged_readings(spark, landed, keys=())
     peaks, stats, gaps = report_results(readings, threshold, meter_keys)
     write_report(peaks, stats, gaps, out_dir)
     return tagged_results(peaks, stats, gaps)
