@@ -5,12 +5,12 @@ previous reading of the same meter (``lag``) or a running count along it. A
 window partitioned by meter alone would put all of one meter's readings into
 one task, which fails when a single meter holds a large share of the data.
 
-Instead the history is cut into UTC days. The window runs per ``(meter, day)``
-and a small summary with one row per meter and day carries the last reading of
-each day (and running totals) over to the next day that has data. The
-per-day summary window holds one row per day, so no task ever orders more than
-one meter-day of raw rows, and the join back to the rows reuses the rows'
-``(meter, day)`` partitioning.
+Instead the history is cut into time buckets (an hour by default). The window
+runs per ``(meter, bucket)`` and a small summary with one row per meter and
+bucket carries the last reading of each bucket (and running totals) over to
+the next bucket that has data. The summary window holds one row per bucket of
+one meter, so no task ever orders more than one meter-hour of raw rows, and
+the join back to the rows reuses the rows' ``(meter, bucket)`` partitioning.
 """
 
 from __future__ import annotations
@@ -18,18 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugmetrics.functions.time import epoch_day
 from plugmetrics.functions.values import is_usable, order_key
 from plugmetrics.schema import HOUSEHOLD_METER, LOAD, WORK
 
-BUCKET = "day"
+BUCKET = "bucket"
+BUCKET_SECONDS = 3600
+
+
+def time_bucket(ts="ts", bucket_seconds: int = BUCKET_SECONDS) -> F.Column:
+    """The bucket of a second: ``floor(ts / bucket_seconds)``, increasing with ts."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return ((t - F.pmod(t, F.lit(bucket_seconds))) / bucket_seconds).cast("long")
 
 
 def stitch_previous(rows: DataFrame, group, key: str, carry) -> DataFrame:
     """Add ``prev_<c>`` for each column ``c`` in ``carry``: its value in the
     previous row of the same ``group`` when rows are ordered by ``key``.
 
-    ``rows`` must carry a ``day`` column; the group's first row gets nulls.
+    ``rows`` must carry a ``bucket`` column (see :func:`time_bucket`) that
+    never decreases along ``key``; the group's first row gets nulls.
     """
     group = list(group)
     part = group + [BUCKET]
@@ -38,8 +45,8 @@ def stitch_previous(rows: DataFrame, group, key: str, carry) -> DataFrame:
         "*", *[F.lag(c).over(w).alias(f"_in_{c}") for c in carry], F.lag(key).over(w).alias("_in_key")
     )
     last = rows.groupBy(*part).agg(*[F.max_by(c, key).alias(f"_last_{c}") for c in carry])
-    over_days = Window.partitionBy(*group).orderBy(BUCKET)
-    prior = last.select(*part, *[F.lag(f"_last_{c}").over(over_days).alias(f"_prior_{c}") for c in carry])
+    over_buckets = Window.partitionBy(*group).orderBy(BUCKET)
+    prior = last.select(*part, *[F.lag(f"_last_{c}").over(over_buckets).alias(f"_prior_{c}") for c in carry])
     joined = lagged.join(prior, part)
     first = F.col("_in_key").isNull()
     return joined.select(
@@ -50,18 +57,18 @@ def stitch_previous(rows: DataFrame, group, key: str, carry) -> DataFrame:
 
 def running_count(rows: DataFrame, group, key: str, flag: str, name: str) -> DataFrame:
     """Add ``name``: the number of rows with ``flag`` set up to and including
-    each row of its ``group``, ordered by ``key`` across days."""
+    each row of its ``group``, ordered by ``key`` across buckets."""
     group = list(group)
     part = group + [BUCKET]
     upto = Window.partitionBy(*part).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumn("_local", F.sum(F.col(flag).cast("long")).over(upto))
-    per_day = rows.groupBy(*part).agg(F.sum(F.col(flag).cast("long")).alias("_day_count"))
+    per_bucket = rows.groupBy(*part).agg(F.sum(F.col(flag).cast("long")).alias("_bucket_count"))
     before = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_day.select(*part, F.coalesce(F.sum("_day_count").over(before), F.lit(0)).alias("_prior"))
+    prior = per_bucket.select(*part, F.coalesce(F.sum("_bucket_count").over(before), F.lit(0)).alias("_prior"))
     return local.join(prior, part).select(*rows.columns, (F.col("_prior") + F.col("_local")).alias(name))
 
 
-def counter_resets(readings: DataFrame) -> DataFrame:
+def counter_resets(readings: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Readings whose work counter is below the meter's previous reading.
 
     Meters are ``(house_id, household_id, plug_id)`` ordered by ``(ts, id)``.
@@ -71,7 +78,7 @@ def counter_resets(readings: DataFrame) -> DataFrame:
     rows = (
         readings.filter((F.col("property") == WORK) & is_usable("value"))
         .select(*HOUSEHOLD_METER, "id", "ts", "value", order_key("ts", "id").alias("k"))
-        .withColumn(BUCKET, epoch_day("ts"))
+        .withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     )
     seq = stitch_previous(rows, HOUSEHOLD_METER, "k", ["value"])
     return seq.filter(F.col("value") < F.col("prev_value")).select(
@@ -84,7 +91,7 @@ def counter_resets(readings: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(readings: DataFrame, max_gap: int = 21600) -> DataFrame:
+def reporting_gaps(readings: DataFrame, max_gap: int = 21600, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Stretches longer than ``max_gap`` seconds without a reading of one kind.
 
     Per meter and property (0 or 1, whatever the value) consecutive distinct
@@ -95,7 +102,7 @@ def reporting_gaps(readings: DataFrame, max_gap: int = 21600) -> DataFrame:
     rows = (
         readings.filter(F.col("property").isin(WORK, LOAD))
         .select(*group, "ts")
-        .withColumn(BUCKET, epoch_day("ts"))
+        .withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     )
     seq = stitch_previous(rows, group, "ts", ["ts"])
     return seq.filter(F.col("ts") - F.col("prev_ts") > max_gap).select(
@@ -106,7 +113,9 @@ def reporting_gaps(readings: DataFrame, max_gap: int = 21600) -> DataFrame:
     )
 
 
-def load_sessions(readings: DataFrame, on_watts: float = 10.0, max_gap: int = 900) -> DataFrame:
+def load_sessions(
+    readings: DataFrame, on_watts: float = 10.0, max_gap: int = 900, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """Periods in which a plug was on: runs of readings above ``on_watts``, each
     at most ``max_gap`` seconds after the previous one.
 
@@ -117,7 +126,7 @@ def load_sessions(readings: DataFrame, on_watts: float = 10.0, max_gap: int = 90
     rows = (
         readings.filter((F.col("property") == LOAD) & is_usable("value") & (F.col("value") > on_watts))
         .select(*HOUSEHOLD_METER, "ts", "value", order_key("ts", "id").alias("k"))
-        .withColumn(BUCKET, epoch_day("ts"))
+        .withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     )
     seq = stitch_previous(rows, HOUSEHOLD_METER, "k", ["ts", "k"])
     flagged = seq.withColumn("is_copy", F.coalesce(F.col("prev_k") == F.col("k"), F.lit(False))).withColumn(

@@ -91,3 +91,30 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(load.peak_load_houses(r))
     assert "PushedFilters: [IsNotNull(property), EqualTo(property,1), IsNotNull(value)]" in plan
     assert "ReadSchema: struct<ts:bigint,value:double,property:int,house_id:int>" in plan
+
+
+def test_bucket_width_does_not_change_ordered_scans(spark):
+    from plugmetrics.operators import sequence
+
+    r = _readings(spark)
+    for scan in (sequence.counter_resets, sequence.reporting_gaps, sequence.load_sessions):
+        hourly = rows_of_spark(scan(r))
+        for width in (60, 86400, 7 * 86400):
+            assert_same_rows(rows_of_spark(scan(r, bucket_seconds=width)), hourly)
+
+
+def test_order_key_rejects_values_outside_32_bits(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from plugmetrics.functions.values import order_key, order_key_id, order_key_ts
+
+    ok = spark.createDataFrame([(4294967295, 0), (0, 4294967295), (1614556800, 12)], "ts long, id long")
+    back = ok.select(order_key_ts(order_key("ts", "id")).alias("t"), order_key_id(order_key("ts", "id")).alias("i"))
+    assert [tuple(r) for r in back.collect()] == [(4294967295, 0), (0, 4294967295), (1614556800, 12)]
+    keys = [r[0] for r in ok.select(order_key("ts", "id")).collect()]
+    assert keys[1] < keys[2] < keys[0]
+    bad = spark.createDataFrame([(-1, 5)], "ts long, id long")
+    with pytest.raises(PySparkException):
+        bad.select(order_key(F.col("ts"), F.col("id"))).collect()
