@@ -13,11 +13,12 @@ and combined map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugmetrics.functions.time import day_of_week, epoch_day, is_peak, time_slot
 from plugmetrics.functions.values import is_usable, order_key, order_key_ts
+from plugmetrics.operators.sequence import BUCKET, stitch_previous, time_bucket
 from plugmetrics.schema import PLUG_METER, WORK
 
 
@@ -117,38 +118,36 @@ def house_counter_bounds(readings: DataFrame, meter_keys=PLUG_METER) -> DataFram
     )
 
 
-def reset_aware_plug_energy(readings: DataFrame, slot_hours: int = 6) -> DataFrame:
+def reset_aware_plug_energy(readings: DataFrame, slot_hours: int = 6, bucket_seconds: int = 3600) -> DataFrame:
     """Cell energy that treats a falling counter as a restart from zero.
 
     Meters are ``(house_id, household_id, plug_id)`` and copies of one id count
     once. Within a cell, ordered by ``(ts, id)``, each reading after the first
     adds ``value - previous`` when that is not negative and ``value`` itself
-    otherwise. The window is partitioned by cell, so no partition grows beyond
-    one meter's six hours.
+    otherwise. The previous reading comes from a window per cell and hour,
+    stitched across hours (see :mod:`plugmetrics.operators.sequence`), so no
+    task orders more than one meter-hour of readings.
     """
-    meter = ["house_id", "household_id", "plug_id"]
-    cell = meter + ["day", "slot"]
-    w = Window.partitionBy(*cell).orderBy("k")
-    rows = with_buckets(work_readings(readings), slot_hours).withColumn("k", order_key("ts", "id"))
-    prev_k = F.lag("k").over(w)
-    prev_v = F.lag("value").over(w)
-    diff = F.col("value") - F.col("prev_v")
+    cell = ["house_id", "household_id", "plug_id", "day", "slot"]
+    rows = (
+        with_buckets(work_readings(readings), slot_hours)
+        .select(*cell, "value", order_key("ts", "id").alias("k"), time_bucket("ts", bucket_seconds).alias(BUCKET))
+    )
+    seq = stitch_previous(rows, cell, "k", ["value", "k"])
+    diff = F.col("value") - F.col("prev_value")
     steps = (
-        rows.select(*cell, "k", "value", prev_k.alias("prev_k"), prev_v.alias("prev_v"))
         # A re-sent copy sorts right after its original and adds nothing.
-        .filter(F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k")))
+        seq.filter(F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k")))
         .select(
             *cell,
-            F.when(F.col("prev_v").isNull(), F.lit(0.0))
+            F.when(F.col("prev_value").isNull(), F.lit(0.0))
             .when(diff >= 0, diff)
             .otherwise(F.col("value"))
             .alias("step"),
-            (F.col("prev_v").isNotNull() & (diff < 0)).cast("int").alias("reset"),
+            (F.col("prev_value").isNotNull() & (diff < 0)).cast("int").alias("reset"),
         )
     )
-    return steps.groupBy(*cell).agg(
-        F.sum("step").alias("energy"), F.sum("reset").cast("int").alias("resets")
-    )
+    return steps.groupBy(*cell).agg(F.sum("step").alias("energy"), F.sum("reset").cast("int").alias("resets"))
 
 
 # Reference SQL (DuckDB) for the cell table and the reports read from it.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmetrics.functions.time import week_start
-from plugmetrics.operators.cells import cell_table, reset_aware_plug_energy
+from plugmetrics.operators.cells import RESET_AWARE_PLUG_ENERGY_SQL, cell_table, reset_aware_plug_energy
 from plugmetrics.schema import HOUSEHOLD_METER, PLUG_METER
 
 
@@ -261,3 +261,10 @@ WITH d AS (
 )
 SELECT house_id, slot, avg(energy) AS mean_energy, stddev_samp(energy) AS stddev_energy FROM h GROUP BY ALL
 """
+
+ENERGY_ROLLUP_SQL = f"""
+SELECT CASE grouping(house_id, household_id, plug_id) WHEN 0 THEN 'plug' WHEN 1 THEN 'household'
+            WHEN 3 THEN 'house' ELSE 'total' END AS level,
+       house_id, household_id, plug_id, sum(energy) AS energy, count(*) AS cells
+FROM ({RESET_AWARE_PLUG_ENERGY_SQL}) GROUP BY ROLLUP (house_id, household_id, plug_id)
+"""

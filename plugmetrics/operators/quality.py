@@ -138,7 +138,7 @@ def late_readings(readings: DataFrame, allowed_delay: int = 3600, id_block: int
     rows = (
         readings.groupBy("id")
         .agg(F.first("ts").alias("ts"), F.first("house_id").alias("house_id"))
-        .withColumn("block", F.floor(F.col("id") / id_block))
+        .withColumn("block", F.expr(f"id div {int(id_block)}"))
     )
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # One row per id block: at most max(id) / id_block rows in this window.

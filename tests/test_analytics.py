@@ -75,3 +75,32 @@ def test_anomaly_flags_a_spike_against_brute_force(spark):
     spike_hour = ((start + 600 * 500 + 1) % 86400) // 3600
     iqr = max(q.loc[spike_hour, 0.75] - q.loc[spike_hour, 0.25], 1.0)
     assert 5000.0 > q.loc[spike_hour, 0.75] + 3 * iqr
+
+
+def test_approx_quantiles_are_within_rank_tolerance(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    got = {r.house_id: (r.p50, r.p95, r.p99) for r in jobs.approx_load_quantiles(spark, data_dir).collect()}
+    totals = duck_for(data_dir).sql(
+        "SELECT house_id, sum(value) AS t FROM plug_readings "
+        "WHERE property = 1 AND value IS NOT NULL AND isfinite(value) GROUP BY house_id, ts"
+    ).df()
+    assert set(got) == set(totals["house_id"])
+    for house, group in totals.groupby("house_id"):
+        values = np.sort(group["t"].to_numpy())
+        n = len(values)
+        for q, v in zip((0.5, 0.95, 0.99), got[house]):
+            target = int(np.ceil(q * n))
+            ranks = np.nonzero(np.isclose(values, v, rtol=0, atol=1e-9))[0] + 1
+            assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * n
+
+
+def test_approx_distinct_ids_error_bounds(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    got = jobs.approx_distinct_readings(spark, data_dir).toPandas()
+    exact = duck_for(data_dir).sql(
+        "SELECT house_id, CAST(ts // 86400 AS INTEGER) AS day, count(DISTINCT id) AS n FROM plug_readings GROUP BY ALL"
+    ).df()
+    m = exact.merge(got, on=["house_id", "day"], how="outer")
+    assert m["n"].notna().all() and m["distinct_ids"].notna().all()
+    err = (m["distinct_ids"] - m["n"]).abs() / m["n"]
+    assert (err <= 0.05).mean() >= 0.95 and err.max() <= 0.15
