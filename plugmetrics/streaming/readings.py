@@ -21,7 +21,7 @@ from plugmetrics.functions.values import order_key, order_key_ts
 from plugmetrics.operators.cells import with_buckets, work_readings
 from plugmetrics.operators.energy import house_slot_energy_from_cells, slot_stats_from_daily
 from plugmetrics.operators.load import THRESHOLD, load_readings
-from plugmetrics.operators.tariff import rank_by_gap, tariff_gap_from_cells
+from plugmetrics.operators.tariff import rank_by_gap
 from plugmetrics.schema import PLUG_METER, READINGS_SCHEMA
 from plugmetrics.streaming.tables import read_table, replace_partitions, upsert
 
@@ -131,8 +131,9 @@ def stream_cells(
     """Maintain the cell table ``out_dir/cells`` while work readings stream in.
 
     Optionally also keeps ``out_dir/house_slot_energy`` (by day) with the slot
-    statistics in ``out_dir/slot_energy_stats``, and the tariff gaps in
-    ``out_dir/tariff_gap``. A late reading that becomes a cell's new first or
+    statistics in ``out_dir/slot_energy_stats``, and per-meter-and-day tariff
+    sums in ``out_dir/tariff_daily`` with the gaps in ``out_dir/tariff_gap``.
+    Only the days a micro-batch touched are recomputed from the cell table. A late reading that becomes a cell's new first or
     last reading changes that cell, its house-day energy and the statistics.
     """
     state = cell_state(reading_stream(spark, source_dir, files_per_batch))
@@ -149,12 +150,37 @@ def stream_cells(
             daily = spark.read.parquet(f"{out_dir}/house_slot_energy")
             slot_stats_from_daily(daily).write.mode("overwrite").parquet(f"{out_dir}/slot_energy_stats")
         if tariff_gaps:
-            cells = cells_from_state(spark.read.parquet(f"{out_dir}/cells"))
-            tariff_gap_from_cells(cells).write.mode("overwrite").parquet(f"{out_dir}/tariff_gap")
+            touched = cells_from_state(spark.read.parquet(f"{out_dir}/cells").filter(F.col("day").isin(days)))
+            replace_partitions(tariff_sums(touched).checkpoint(), f"{out_dir}/tariff_daily")
+            gaps_from_sums(spark.read.parquet(f"{out_dir}/tariff_daily")).write.mode("overwrite").parquet(
+                f"{out_dir}/tariff_gap"
+            )
 
     _run(state, handle, checkpoint)
 
 
+def tariff_sums(cells: DataFrame) -> DataFrame:
+    """Per meter and day: summed energy and number of peak and of off-peak cells."""
+    peak = F.col("is_peak")
+    return cells.groupBy(*PLUG_METER, "day").agg(
+        F.sum(F.when(peak, F.col("energy"))).alias("peak_sum"),
+        F.count(F.when(peak, 1)).alias("peak_cells"),
+        F.sum(F.when(~peak, F.col("energy"))).alias("offpeak_sum"),
+        F.count(F.when(~peak, 1)).alias("offpeak_cells"),
+    )
+
+
+def gaps_from_sums(sums: DataFrame) -> DataFrame:
+    """Peak mean, off-peak mean and gap per meter from per-day tariff sums."""
+    t = sums.groupBy(*PLUG_METER).agg(
+        (F.sum("peak_sum") / F.sum("peak_cells")).alias("peak_mean"),
+        (F.sum("offpeak_sum") / F.sum("offpeak_cells")).alias("offpeak_mean"),
+    )
+    return t.filter(F.col("peak_mean").isNotNull() & F.col("offpeak_mean").isNotNull()).withColumn(
+        "gap", F.col("peak_mean") - F.col("offpeak_mean")
+    )
+
+
 def read_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed cell table with energy, reading count and tariff class."""
     return cells_from_state(spark.read.parquet(f"{out_dir}/cells"))
