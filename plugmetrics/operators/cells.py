@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugmetrics.functions.time import day_of_week, epoch_day, is_peak, time_slot
+from plugmetrics.functions.time import PEAK_SLOTS, WEEKEND_DAYS, day_of_week, epoch_day, is_peak, time_slot
 from plugmetrics.functions.values import is_usable, order_key, order_key_ts
 from plugmetrics.operators.sequence import BUCKET, stitch_previous, time_bucket
 from plugmetrics.schema import PLUG_METER, WORK
@@ -66,8 +66,18 @@ def cell_bounds(readings: DataFrame, meter_keys=PLUG_METER, slot_hours: int = 6)
     )
 
 
-def cell_table(readings: DataFrame, meter_keys=PLUG_METER, slot_hours: int = 6) -> DataFrame:
-    """Cells with opening and closing readings, energy, reading count and tariff class."""
+def cell_table(
+    readings: DataFrame,
+    meter_keys=PLUG_METER,
+    slot_hours: int = 6,
+    peak_slots=PEAK_SLOTS,
+    weekend_days=WEEKEND_DAYS,
+) -> DataFrame:
+    """Cells with opening and closing readings, energy, reading count and tariff class.
+
+    A cell is peak when its slot is in ``peak_slots`` and its weekday (1 =
+    Sunday) is not in ``weekend_days``.
+    """
     b = cell_bounds(readings, meter_keys, slot_hours)
     return b.select(
         *meter_keys,
@@ -79,7 +89,7 @@ def cell_table(readings: DataFrame, meter_keys=PLUG_METER, slot_hours: int = 6)
         "last_value",
         (F.col("last_value") - F.col("first_value")).alias("energy"),
         "readings_count",
-        is_peak("slot", "day").alias("is_peak"),
+        is_peak("slot", "day", peak_slots, weekend_days).alias("is_peak"),
     )
 
 
@@ -93,9 +103,11 @@ def last_reading(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
     return cell_table(readings, meter_keys).select(*meter_keys, "day", "slot", "last_ts", "last_value")
 
 
-def plug_slot_energy(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
+def plug_slot_energy(
+    readings: DataFrame, meter_keys=PLUG_METER, peak_slots=PEAK_SLOTS, weekend_days=WEEKEND_DAYS
+) -> DataFrame:
     """Energy, reading count and tariff class of every cell."""
-    return cell_table(readings, meter_keys).select(
+    return cell_table(readings, meter_keys, peak_slots=peak_slots, weekend_days=weekend_days).select(
         *meter_keys, "day", "slot", "energy", "readings_count", "is_peak"
     )
 

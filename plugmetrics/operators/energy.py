@@ -22,9 +22,9 @@ def house_slot_energy_from_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy("house_id", "day", "slot").agg(F.sum("energy").alias("energy"))
 
 
-def house_slot_energy(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
+def house_slot_energy(readings: DataFrame, meter_keys=PLUG_METER, slot_hours: int = 6) -> DataFrame:
     """Energy each house used in each slot of each day."""
-    return house_slot_energy_from_cells(cell_table(readings, meter_keys))
+    return house_slot_energy_from_cells(cell_table(readings, meter_keys, slot_hours))
 
 
 def slot_stats_from_daily(daily: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def slot_stats_from_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def slot_energy_stats(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
+def slot_energy_stats(readings: DataFrame, meter_keys=PLUG_METER, slot_hours: int = 6) -> DataFrame:
     """Mean and sample standard deviation over days of each house's slot energy."""
-    return slot_stats_from_daily(house_slot_energy(readings, meter_keys))
+    return slot_stats_from_daily(house_slot_energy(readings, meter_keys, slot_hours))
 
 
 def household_slot_energy_stats(readings: DataFrame) -> DataFrame:

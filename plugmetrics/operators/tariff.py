@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugmetrics.functions.time import PEAK_SLOTS, WEEKEND_DAYS
 from plugmetrics.operators.cells import cell_table
 from plugmetrics.schema import HOUSEHOLD_METER, PLUG_METER
 
 
-def tariff_mean(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
+def tariff_mean(
+    readings: DataFrame, meter_keys=PLUG_METER, peak_slots=PEAK_SLOTS, weekend_days=WEEKEND_DAYS
+) -> DataFrame:
     """Mean energy per cell and number of cells per meter and tariff class."""
     return (
-        cell_table(readings, meter_keys)
+        cell_table(readings, meter_keys, peak_slots=peak_slots, weekend_days=weekend_days)
         .groupBy(*meter_keys, "is_peak")
         .agg(F.avg("energy").alias("mean_energy"), F.count(F.lit(1)).alias("cells"))
     )
@@ -38,9 +41,12 @@ def tariff_gap_from_cells(cells: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
     )
 
 
-def tariff_gap(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
+def tariff_gap(
+    readings: DataFrame, meter_keys=PLUG_METER, peak_slots=PEAK_SLOTS, weekend_days=WEEKEND_DAYS
+) -> DataFrame:
     """Unsorted tariff gap per meter."""
-    return tariff_gap_from_cells(cell_table(readings, meter_keys), meter_keys)
+    cells = cell_table(readings, meter_keys, peak_slots=peak_slots, weekend_days=weekend_days)
+    return tariff_gap_from_cells(cells, meter_keys)
 
 
 def rank_by_gap(gaps: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
@@ -48,9 +54,11 @@ def rank_by_gap(gaps: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
     return gaps.select(*meter_keys, "gap").orderBy(F.desc("gap"), *[F.asc(k) for k in meter_keys])
 
 
-def tariff_gap_ranking(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
+def tariff_gap_ranking(
+    readings: DataFrame, meter_keys=PLUG_METER, peak_slots=PEAK_SLOTS, weekend_days=WEEKEND_DAYS
+) -> DataFrame:
     """All meters with both tariff classes, ordered by gap descending."""
-    return rank_by_gap(tariff_gap(readings, meter_keys), meter_keys)
+    return rank_by_gap(tariff_gap(readings, meter_keys, peak_slots, weekend_days), meter_keys)
 
 
 def household_tariff_gap_ranking(readings: DataFrame) -> DataFrame:

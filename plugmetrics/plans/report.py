@@ -19,8 +19,15 @@ from plugmetrics.operators.load import THRESHOLD, peak_load_houses
 from plugmetrics.operators.tariff import rank_by_gap, tariff_gap_from_cells
 from plugmetrics.plans.export import tagged_results, write_report
 from plugmetrics.schema import PLUG_METER
+from plugmetrics.functions.time import PEAK_SLOTS, WEEKEND_DAYS
 from plugmetrics.session import work_path
-from plugmetrics.sources.lines import judge_lines, read_judged_quarantine, read_judged_readings, write_judged
+from plugmetrics.sources.lines import (
+    ingest_zero_row_judged,
+    judge_lines,
+    read_judged_quarantine,
+    read_judged_readings,
+    write_judged,
+)
 
 
 def read_reading_text(spark: SparkSession, input_path: str) -> DataFrame:
@@ -29,14 +36,20 @@ def read_reading_text(spark: SparkSession, input_path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
-def report_results(readings: DataFrame, threshold: float = THRESHOLD, meter_keys=PLUG_METER):
+def report_results(
+    readings: DataFrame,
+    threshold: float = THRESHOLD,
+    meter_keys=PLUG_METER,
+    peak_slots=PEAK_SLOTS,
+    weekend_days=WEEKEND_DAYS,
+):
     """``(peaks, stats, gaps)`` of a readings frame; ``gaps`` is sorted.
 
     The cell table is checkpointed (both energy reports read it); the three
     results have one row per house, house slot or meter and are cached, since
     each is written and returned.
     """
-    cells = cell_table(readings, meter_keys).checkpoint()
+    cells = cell_table(readings, meter_keys, peak_slots=peak_slots, weekend_days=weekend_days).checkpoint()
     peaks = peak_load_houses(readings, threshold).persist()
     stats = slot_stats_from_daily(house_slot_energy_from_cells(cells)).persist()
     gaps = rank_by_gap(tariff_gap_from_cells(cells, meter_keys), meter_keys).persist()
@@ -49,20 +62,28 @@ def run_report(
     out_dir: str,
     threshold: float = THRESHOLD,
     meter_keys=PLUG_METER,
+    on_malformed: str = "quarantine",
 ) -> DataFrame:
     """Run the three reports on a reading file and write their four folders.
 
     Writes ``query1output``, ``query2mean``, ``query2standardDeviation`` and
     ``query3`` under ``out_dir``, replacing earlier results, and the invalid
-    input lines under ``out_dir/quarantine``. Returns the written results as
+    input lines under ``out_dir/quarantine``. With ``on_malformed="zero_row"``
+    lines with a wrong field count or a bad number count as all-zero readings
+    (only non-finite lines stay out). Returns the written results as
     ``(result, house_id, second_key, value)`` rows.
     """
+    if on_malformed not in ("quarantine", "zero_row"):
+        raise ValueError(f"on_malformed must be 'quarantine' or 'zero_row', not {on_malformed!r}")
     landed = work_path(spark, "report-readings")
     write_judged(judge_lines(read_reading_text(spark, input_path)), landed, keys=("file_path",))
     read_judged_quarantine(spark, landed, keys=("file_path",)).write.mode("overwrite").parquet(
         f"{out_dir.rstrip('/')}/quarantine"
     )
-    readings = read_judged_readings(spark, landed, keys=())
+    if on_malformed == "zero_row":
+        readings, _ = ingest_zero_row_judged(spark.read.parquet(landed), keys=())
+    else:
+        readings = read_judged_readings(spark, landed, keys=())
     peaks, stats, gaps = report_results(readings, threshold, meter_keys)
     write_report(peaks, stats, gaps, out_dir)
     return tagged_results(peaks, stats, gaps)

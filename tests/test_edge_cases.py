@@ -175,3 +175,25 @@ def test_parsed_fields_of_valid_lines(spark):
     r = judge_lines(df).collect()[0]
     assert (r.id, r.ts, r.value, r.property, r.plug_id, r.household_id, r.house_id, r.verdict) == (
         3000000000, 100, 1e-4, 1, -1, 0, 2, "valid")
+
+
+def test_report_in_zero_row_mode_counts_bad_lines_as_zero_readings(spark, tmp_path):
+    from plugmetrics.plans.report import run_report
+
+    # Made-up input file: two valid work readings, a header and a short line.
+    text = "id,ts,value,property,plug,household,house\n1,1378080000,5.0,0,0,0,0\n2,1378080060,7.0,0,0,0,0\n3,4\n"
+    path = tmp_path / "in.csv"
+    path.write_text(text)
+    normal = {(r.result, r.house_id, r.second_key): r.value for r in run_report(spark, str(path), str(tmp_path / "a")).collect()}
+    legacy = {
+        (r.result, r.house_id, r.second_key): r.value
+        for r in run_report(spark, str(path), str(tmp_path / "b"), on_malformed="zero_row").collect()
+    }
+    assert normal[("query2mean", 0, 0)] == 2.0
+    assert normal[("query2standardDeviation", 0, 0)] is None
+    # The two bad lines become zero readings at ts 0: one more day with zero energy.
+    assert legacy[("query2mean", 0, 0)] == 1.0
+    assert abs(legacy[("query2standardDeviation", 0, 0)] - 2 ** 0.5) < 1e-12
+    assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == 2
+    assert sorted(p.name for p in (tmp_path / "a").iterdir()) == [
+        "quarantine", "query1output", "query2mean", "query2standardDeviation", "query3"]
