@@ -107,27 +107,25 @@ def export_csv(result_parts: DataFrame) -> DataFrame:
 def write_csv_exports(parsed: DataFrame, out_dir: str) -> None:
     """Write one headed CSV folder per result directory under ``out_dir/<result>/``.
 
-    Lines are written verbatim (no re-quoting) below a header naming the
-    columns of that result, and keep their order within each part file.
+    The fields are the text of each line without parentheses, kept as strings
+    so numbers are written exactly as they were printed, below a header naming
+    the columns of that result. Lines keep their order within each part file.
     """
     out = out_dir.rstrip("/")
+    fields = F.split(F.col("csv_line"), ",", -1)
     for name, value_col in VALUE_NAMES.items():
         key = SECOND_KEY_NAMES[name]
-        header = ",".join(["house_id"] + ([key] if key else []) + [value_col])
+        columns = [F.get(fields, 0).alias("house_id")]
+        if key:
+            columns.append(F.get(fields, 1).alias(key))
+        columns.append(F.element_at(fields, -1).alias(value_col))
         rows = (
             parsed.filter(result_name() == name)
             .repartition("result_dir", "part_file")
             .sortWithinPartitions("result_dir", "part_file", "line_no")
-            .select("result_dir", F.col("csv_line").alias(header))
-        )
-        (
-            rows.write.mode("overwrite")
-            .partitionBy("result_dir")
-            .option("header", True)
-            .option("quote", "")
-            .option("escape", "")
-            .csv(f"{out}/{name}")
+            .select("result_dir", *columns)
         )
+        rows.write.mode("overwrite").partitionBy("result_dir").option("header", True).csv(f"{out}/{name}")
 
 
 def export_documents(result_parts: DataFrame) -> DataFrame:
