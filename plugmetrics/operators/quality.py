@@ -112,13 +112,15 @@ def daily_reading_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_readings(readings: DataFrame, rsd: float = 0.015) -> DataFrame:
+def approx_distinct_readings(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct ids per house and day, without deduplicating.
 
     The sketches merge map-side, so the cost does not depend on how often an id
     was re-sent; ``rsd`` is the relative standard deviation of the estimate.
-    At 0.015 a sketch is 8192 registers (about 6 KB per group) with a standard
-    error near 1.15%, so an error of 5% is more than four standard errors.
+    At 0.01 a sketch is 16384 registers (about 12 KB per group): the standard
+    error is near 0.8%, and for small groups, where one register collision
+    already costs several percent, collisions stay rare. Aggregation buffers
+    spill like any hash aggregate when a task holds many groups.
     """
     return (
         readings.withColumn("day", epoch_day("ts"))
