@@ -40,34 +40,42 @@ def peak_load_houses(spark: SparkSession, data_dir: str, threshold: float = load
 
 
 def house_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(house_id, ts, total_load, readings_count)``: one row per house and second."""
     return load.house_load(read_readings(spark, data_dir))
 
 
 def load_over_threshold(spark: SparkSession, data_dir: str, threshold: float = load.THRESHOLD) -> DataFrame:
+    """Seconds at which a house's total load is at least ``threshold`` (inclusive)."""
     return load.load_over_threshold(read_readings(spark, data_dir), threshold)
 
 
 def max_house_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest total load of every house and the earliest second it occurred."""
     return load.max_house_load(read_readings(spark, data_dir))
 
 
 def top_peak_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten houses with the highest total load, ranked 1..10 (ties by house_id)."""
     return load.top_peak_houses(read_readings(spark, data_dir))
 
 
 def slot_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of each house's total load per slot of the day."""
     return load.slot_load_stats(read_readings(spark, data_dir))
 
 
 def house_hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, maximum and count of a house's totals for each UTC hour of the day."""
     return load.house_hourly_load_profile(read_readings(spark, data_dir))
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 95th and 99th percentile of each house's totals."""
     return load.approx_load_quantiles(read_readings(spark, data_dir))
 
 
 def standby_plugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters whose every usable load reading is at most ``standby_watts``."""
     return load.standby_plugs(read_readings(spark, data_dir))
 
 
@@ -107,91 +115,113 @@ def tariff_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening counter value (earliest ``(ts, id)``) of each cell."""
     return cells.first_reading(read_readings(spark, data_dir))
 
 
 def last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing counter value (latest ``(ts, id)``) of each cell."""
     return cells.last_reading(read_readings(spark, data_dir))
 
 
 def plug_slot_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, reading count and tariff class of every cell."""
     return cells.plug_slot_energy(read_readings(spark, data_dir))
 
 
 def filter_tariff(spark: SparkSession, data_dir: str, peak: bool = True) -> DataFrame:
+    """Cells of one tariff class (``is_peak == peak``)."""
     c = cells.filter_tariff(cells.plug_slot_energy(read_readings(spark, data_dir)), peak)
     return c.select("house_id", "plug_id", "day", "slot", "energy")
 
 
 def house_counter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per house, day and slot: summed opening and closing values of its cells."""
     return cells.house_counter_bounds(read_readings(spark, data_dir))
 
 
 def house_slot_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy each house used in each slot of each day."""
     return energy.house_slot_energy(read_readings(spark, data_dir))
 
 
 def slot_energy_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over the days present of a house's slot energy, with the number of days."""
     return energy.slot_energy_mean(read_readings(spark, data_dir))
 
 
 def slot_energy_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation over days of a house's slot energy (null for one day)."""
     return energy.slot_energy_stddev(read_readings(spark, data_dir))
 
 
 def slot_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house-day energy with its slot mean and squared deviation from it."""
     return energy.slot_deviation(read_readings(spark, data_dir))
 
 
 def household_slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`slot_energy_stats` with meters keyed by house, household and plug."""
     return energy.household_slot_energy_stats(read_readings(spark, data_dir))
 
 
 def reset_aware_slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot energy statistics from reset-aware cells of physical meters."""
     return energy.reset_aware_slot_energy_stats(read_readings(spark, data_dir))
 
 
 def daily_house_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per house and UTC day, with the number of slots that had data."""
     return energy.daily_house_energy(read_readings(spark, data_dir))
 
 
 def cumulative_house_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of a house's daily energy by ascending day."""
     return energy.cumulative_house_energy(read_readings(spark, data_dir))
 
 
 def weekly_tariff_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and cell count per house, week (starting Monday) and tariff class."""
     return energy.weekly_tariff_energy(read_readings(spark, data_dir))
 
 
 def peak_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a house's summed cell energy that falls in peak cells."""
     return energy.peak_share(read_readings(spark, data_dir))
 
 
 def plug_energy_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house's three meters with the largest total cell energy."""
     return energy.plug_energy_rank(read_readings(spark, data_dir))
 
 
 def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset-aware energy and cell counts by plug, household, house and overall."""
     return energy.energy_rollup(read_readings(spark, data_dir))
 
 
 def reset_aware_plug_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell energy that treats a falling counter as a restart from zero."""
     return cells.reset_aware_plug_energy(read_readings(spark, data_dir))
 
 
 def tariff_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean energy per cell and number of cells per meter and tariff class."""
     return tariff.tariff_mean(read_readings(spark, data_dir))
 
 
 def tariff_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsorted tariff gap per meter."""
     return tariff.tariff_gap(read_readings(spark, data_dir))
 
 
 def household_tariff_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`tariff_gap_ranking` with meters keyed by house, household and plug."""
     return tariff.household_tariff_gap_ranking(read_readings(spark, data_dir))
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its UTC day, slot, weekday (1 = Sunday) and tariff class."""
     return cells.time_buckets(read_readings(spark, data_dir))
 
 
@@ -206,46 +236,57 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids received more than once, with their house and number of copies."""
     return quality.duplicate_readings(read_readings(spark, data_dir))
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose ts is more than ``allowed_delay`` below the largest earlier ts."""
     return quality.late_readings(read_readings(spark, data_dir))
 
 
 def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows no load or energy query can use, counted per house and first reason."""
     return quality.invalid_values(read_readings(spark, data_dir))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose work counter is below the meter's previous reading."""
     return sequence.counter_resets(read_readings(spark, data_dir))
 
 
 def timestamp_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters that sent two or more different work readings for one second."""
     return quality.timestamp_ties(read_readings(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches longer than ``max_gap`` seconds without a reading of one kind."""
     return sequence.reporting_gaps(read_readings(spark, data_dir))
 
 
 def meter_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last second heard and reading counts by kind, per physical meter."""
     return quality.meter_inventory(read_readings(spark, data_dir))
 
 
 def plug_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plug ids that several households of one house share."""
     return quality.plug_id_collisions(read_readings(spark, data_dir))
 
 
 def daily_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per house and UTC day by kind, and the number of meters heard."""
     return quality.daily_reading_counts(read_readings(spark, data_dir))
 
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct ids per house and day, without deduplicating."""
     return quality.approx_distinct_readings(read_readings(spark, data_dir))
 
 
 def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a plug was on: runs of readings above ``on_watts``, each"""
     return sequence.load_sessions(read_readings(spark, data_dir))
 
 
@@ -253,18 +294,22 @@ def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load readings more than ``z_limit`` population deviations from their meter's mean."""
     return analytics.load_outliers(read_readings(spark, data_dir))
 
 
 def load_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and days whose load departs from the meter's normal pattern."""
     return analytics.load_anomaly_detection(read_readings(spark, data_dir))
 
 
 def slot_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each house's energy per slot for the last ``test_days`` days."""
     return analytics.slot_energy_forecast(read_readings(spark, data_dir))
 
 
 def plug_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group meters into ``k`` usage profiles with k-means (Lloyd's algorithm)."""
     return analytics.plug_profile_clusters(read_readings(spark, data_dir))
 
 
@@ -293,22 +338,27 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line with its verdict: valid, field_count, bad_number or non_finite."""
     return lines.line_verdicts(read_raw_lines(spark, data_dir))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: total lines and lines per verdict."""
     return lines.quarantine_report(read_raw_lines(spark, data_dir))
 
 
 def landing_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery ``(file_path, delivered_at)``: taken, or skipped as hidden, no_match or repeat."""
     return landing.landing_file_selection(read_raw_lines(spark, data_dir))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths delivered more than once, and whether every copy equals the first."""
     return landing.redelivered_files(read_raw_lines(spark, data_dir))
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines whose ts lies before the day named by their file's date folder."""
     return landing.late_lines(read_raw_lines(spark, data_dir))
 
 
