@@ -109,12 +109,12 @@ def house_hourly_load_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def approx_load_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_load_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 50th, 95th and 99th percentile of each house's totals.
 
     ``percentile_approx`` keeps a mergeable sketch per house, so a large house
     is summarised on every executor and only sketches are shuffled. The rank
-    error is at most ``n / accuracy``.
+    error is at most ``n / accuracy`` (0.1% of a house's totals by default).
     """
     q = F.percentile_approx("total_load", [0.5, 0.95, 0.99], accuracy)
     return (
