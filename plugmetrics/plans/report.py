@@ -2,10 +2,11 @@
 
 The job parses the input lines with the ingest validator and lands all judged
 lines once as Parquet under the shared checkpoint folder, partitioned by
-verdict; bad lines are copied to a quarantine folder with their reason, and the
-three reports are computed from the valid partition: peak-load houses, slot energy statistics and the tariff-gap ranking.
-The cell table, which both energy reports need, is computed once and
-checkpointed, so the readings are aggregated a single time.
+verdict. Bad lines are copied to a quarantine folder with their reason, and
+the three reports are computed from the valid partition: peak-load houses,
+slot energy statistics and the tariff-gap ranking. The cell table, which both
+energy reports need, is computed once and checkpointed, so the work readings
+are aggregated a single time.
 """
 
 from __future__ import annotations
