@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plugmetrics.functions.time import PEAK_SLOTS, WEEKEND_DAYS, day_of_week, epoch_day, is_peak, time_slot
 from plugmetrics.functions.values import is_usable, order_key, order_key_ts
-from plugmetrics.operators.sequence import BUCKET, stitch_previous, time_bucket
+from plugmetrics.operators.sequence import MAX_BUCKET_ROWS, stitch_previous, with_meter_buckets
 from plugmetrics.schema import PLUG_METER, WORK
 
 
@@ -130,21 +130,21 @@ def house_counter_bounds(readings: DataFrame, meter_keys=PLUG_METER) -> DataFram
     )
 
 
-def reset_aware_plug_energy(readings: DataFrame, slot_hours: int = 6, bucket_seconds: int = 3600) -> DataFrame:
+def reset_aware_plug_energy(
+    readings: DataFrame, slot_hours: int = 6, bucket_seconds: int = 3600, max_bucket_rows: int | None = MAX_BUCKET_ROWS
+) -> DataFrame:
     """Cell energy that treats a falling counter as a restart from zero.
 
     Meters are ``(house_id, household_id, plug_id)`` and copies of one id count
     once. Within a cell, ordered by ``(ts, id)``, each reading after the first
     adds ``value - previous`` when that is not negative and ``value`` itself
-    otherwise. The previous reading comes from a window per cell and hour,
-    stitched across hours (see :mod:`plugmetrics.operators.sequence`), so no
-    task orders more than one meter-hour of readings.
+    otherwise. The previous reading comes from a window per cell and time
+    bucket, stitched across buckets (see :mod:`plugmetrics.operators.sequence`),
+    so a cell with very many readings is ordered in many tasks.
     """
     cell = ["house_id", "household_id", "plug_id", "day", "slot"]
-    rows = (
-        with_buckets(work_readings(readings), slot_hours)
-        .select(*cell, "value", order_key("ts", "id").alias("k"), time_bucket("ts", bucket_seconds).alias(BUCKET))
-    )
+    rows = with_buckets(work_readings(readings), slot_hours).select(*cell, "ts", "value", order_key("ts", "id").alias("k"))
+    rows = with_meter_buckets(rows, cell, bucket_seconds, max_bucket_rows)
     seq = stitch_previous(rows, cell, "k", ["value", "k"])
     diff = F.col("value") - F.col("prev_value")
     steps = (

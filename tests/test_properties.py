@@ -100,7 +100,9 @@ def test_bucket_width_does_not_change_ordered_scans(spark):
     for scan in (sequence.counter_resets, sequence.reporting_gaps, sequence.load_sessions):
         hourly = rows_of_spark(scan(r))
         for width in (60, 86400, 7 * 86400):
-            assert_same_rows(rows_of_spark(scan(r, bucket_seconds=width)), hourly)
+            assert_same_rows(rows_of_spark(scan(r, bucket_seconds=width, max_bucket_rows=None)), hourly)
+        # A tiny row budget splits every meter's hours into many small buckets.
+        assert_same_rows(rows_of_spark(scan(r, max_bucket_rows=3)), hourly)
 
 
 def test_order_key_rejects_values_outside_32_bits(spark):
@@ -118,3 +120,10 @@ def test_order_key_rejects_values_outside_32_bits(spark):
     bad = spark.createDataFrame([(-1, 5)], "ts long, id long")
     with pytest.raises(PySparkException):
         bad.select(order_key(F.col("ts"), F.col("id"))).collect()
+
+
+def test_reset_aware_energy_does_not_depend_on_buckets(spark):
+    r = _readings(spark)
+    base = rows_of_spark(cells.reset_aware_plug_energy(r))
+    assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, max_bucket_rows=2)), base)
+    assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, bucket_seconds=60, max_bucket_rows=None)), base)
