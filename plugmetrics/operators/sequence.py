@@ -92,10 +92,13 @@ def stitch_previous(rows: DataFrame, group, key: str, carry) -> DataFrame:
 
 def running_count(rows: DataFrame, group, key: str, flag: str, name: str) -> DataFrame:
     """Add ``name``: the number of rows with ``flag`` set up to and including
-    each row of its ``group``, ordered by ``key`` across buckets."""
+    each row of its ``group``, ordered by ``key`` across buckets; rows with
+    equal keys get the same number."""
     group = list(group)
     part = group + [BUCKET]
-    upto = Window.partitionBy(*part).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame gives rows with equal keys (re-sent copies) the same count,
+    # whatever order the sort puts them in.
+    upto = Window.partitionBy(*part).orderBy(key).rangeBetween(Window.unboundedPreceding, 0)
     local = rows.withColumn("_local", F.sum(F.col(flag).cast("long")).over(upto))
     per_bucket = rows.groupBy(*part).agg(F.sum(F.col(flag).cast("long")).alias("_bucket_count"))
     before = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
