@@ -32,7 +32,13 @@ from plugmetrics.sources.lines import (
 
 
 def read_reading_text(spark: SparkSession, input_path: str) -> DataFrame:
-    """Lines of headerless reading text files, split across tasks as the files allow."""
+    """Lines of headerless reading text files, split across tasks as the files allow.
+
+    Lines end at ``\n`` only (a carriage return before it stays in the line
+    and the validator drops it). The text reader removes a byte-order mark at
+    the start of a file, so such a first line is judged on its fields; the
+    line-numbered landing scans keep the mark and judge that line bad_number.
+    """
     lines = spark.read.option("lineSep", "\n").text(input_path)
     return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
