@@ -127,3 +127,13 @@ def test_reset_aware_energy_does_not_depend_on_buckets(spark):
     base = rows_of_spark(cells.reset_aware_plug_energy(r))
     assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, max_bucket_rows=2)), base)
     assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, bucket_seconds=60, max_bucket_rows=None)), base)
+
+
+def test_time_bounds_reach_the_scan(spark):
+    spark.catalog.clearCache()
+    day = 1614556800 + 3 * 86400
+    r = read_readings(spark, f"{data_root()}/sf0.01", since=day, until=day + 86400)
+    plan = _plan(energy.slot_energy_stats(r))
+    assert f"GreaterThanOrEqual(ts,{day})" in plan and f"LessThan(ts,{day + 86400})" in plan
+    days = {row.day for row in energy.house_slot_energy(r).collect()}
+    assert days == {day // 86400}
