@@ -19,9 +19,10 @@ def read_readings(
 
     ``since`` and ``until`` (epoch seconds, ``until`` exclusive) keep only
     readings measured in that span; the bounds reach the Parquet scan, which
-    skips row groups (and day partitions of a landed table) outside it. A
-    report over a span covers whole six-hour cells only when the bounds fall
-    on cell edges.
+    skips row groups whose ``ts`` range lies outside it. (On the day-partitioned
+    landed table, filter on ``day`` as well to skip whole partitions.) A report
+    over a span covers whole six-hour cells only when the bounds fall on cell
+    edges.
     """
     readings = spark.read.parquet(table_path(data_dir, "plug_readings")).select(*READING_COLUMNS)
     if since is not None:
