@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.functions.time import epoch_day, is_peak
+from plugmetrics.functions.time import is_peak
 from plugmetrics.functions.values import order_key, order_key_ts
 from plugmetrics.operators.cells import with_buckets, work_readings
 from plugmetrics.operators.energy import house_slot_energy_from_cells, slot_stats_from_daily
 from plugmetrics.operators.load import THRESHOLD, load_readings
+from plugmetrics.operators.sequence import time_bucket
 from plugmetrics.operators.tariff import rank_by_gap
 from plugmetrics.schema import PLUG_METER, READINGS_SCHEMA
 from plugmetrics.streaming.tables import read_table, replace_partitions, upsert
@@ -54,13 +55,17 @@ def stream_peak_load(
     checkpoint: str,
     threshold: float = THRESHOLD,
     files_per_batch: int | None = None,
+    partition_seconds: int = 86400,
 ) -> None:
     """Keep ``out_dir/peak_load_houses`` current while readings stream in.
 
     The state holds each house's running total per second. Changed totals are
-    upserted into ``out_dir/house_load`` (by day); the per-house-and-day maxima
-    of the touched days are replaced in ``out_dir/daily_peaks``, and the
-    result table is rebuilt from those small maxima.
+    upserted into ``out_dir/house_load``, partitioned into spans of
+    ``partition_seconds`` (a day by default; an hour suits frequent small
+    micro-batches of recent readings, since a late reading then rewrites one
+    hour of totals). The per-house maxima of the touched spans are replaced in
+    ``out_dir/span_peaks``, and the result table is rebuilt from those small
+    maxima.
     """
     totals = (
         load_readings(reading_stream(spark, source_dir, files_per_batch))
@@ -69,16 +74,16 @@ def stream_peak_load(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", epoch_day("ts")).persist()
-        days = upsert(spark, rows, f"{out_dir}/house_load", ("house_id", "ts", "day"))
+        rows = batch.withColumn("span", time_bucket("ts", partition_seconds)).persist()
+        spans = upsert(spark, rows, f"{out_dir}/house_load", ("house_id", "ts", "span"), partition_col="span")
         rows.unpersist()
-        if not days:
+        if not spans:
             return
-        day_totals = spark.read.parquet(f"{out_dir}/house_load").filter(F.col("day").isin(days))
-        daily = day_totals.groupBy("house_id", "day").agg(F.max("total_load").alias("max_load"))
-        replace_partitions(daily.checkpoint(), f"{out_dir}/daily_peaks")
+        touched = spark.read.parquet(f"{out_dir}/house_load").filter(F.col("span").isin(spans))
+        span_max = touched.groupBy("house_id", "span").agg(F.max("total_load").alias("max_load"))
+        replace_partitions(span_max.checkpoint(), f"{out_dir}/span_peaks", partition_col="span")
         peaks = (
-            spark.read.parquet(f"{out_dir}/daily_peaks")
+            spark.read.parquet(f"{out_dir}/span_peaks")
             .groupBy("house_id")
             .agg(F.max("max_load").alias("max_load"))
             .filter(F.col("max_load") >= F.lit(threshold))

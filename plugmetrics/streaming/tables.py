@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def touched_days(rows: DataFrame, partition_col: str = "day") -> list[int]:
-    """Distinct partition values of a batch; bounded by the calendar span of the batch."""
+    """Distinct partition values (days or hours) of a batch; bounded by the time span of the batch."""
     return [r[0] for r in rows.select(partition_col).distinct().collect()]
 
 

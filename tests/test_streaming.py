@@ -194,3 +194,13 @@ def test_watermark_drops_late_readings(spark):
     watermarked_window_load(spark, source, f"{base}/table", f"{base}/ckpt")
     got = {(r.house_id, r.window_start.timestamp()): r.peak_load for r in spark.read.parquet(f"{base}/table").collect()}
     assert got[(0, float(t0))] == 150.0
+
+
+def test_peak_load_stream_with_hour_partitions(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = _slices(spark, ROWS, f"{base}/staged", 2)
+    out, ckpt, source = f"{base}/out", f"{base}/ckpt", f"{base}/source"
+    _move_slices(paths, source)
+    stream_readings.stream_peak_load(spark, source, out, ckpt, files_per_batch=1, partition_seconds=3600)
+    batch = spark.createDataFrame(ROWS, READINGS_SCHEMA)
+    assert_same_rows(rows_of_spark(stream_readings.read_peaks(spark, out)), rows_of_spark(load.peak_load_houses(batch)))
