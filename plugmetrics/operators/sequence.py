@@ -79,6 +79,8 @@ def stitch_previous(rows: DataFrame, group, key: str, carry) -> DataFrame:
     lagged = rows.select(
         "*", *[F.lag(c).over(w).alias(f"_in_{c}") for c in carry], F.lag(key).over(w).alias("_in_key")
     )
+    # One row per (group, bucket), from a map-side combined aggregate: only the
+    # small summary is shuffled, then ordered per group.
     last = rows.groupBy(*part).agg(*[F.max_by(c, key).alias(f"_last_{c}") for c in carry])
     over_buckets = Window.partitionBy(*group).orderBy(BUCKET)
     prior = last.select(*part, *[F.lag(f"_last_{c}").over(over_buckets).alias(f"_prior_{c}") for c in carry])
