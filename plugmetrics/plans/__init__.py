@@ -1,0 +1 @@
+"""Runnable jobs over a data folder, the batch report, exports and incremental merges."""

@@ -1,0 +1 @@
+"""Readers: stored tables, line-numbered file scans, line judging and the landing flow."""

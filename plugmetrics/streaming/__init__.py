@@ -1,0 +1 @@
+"""Structured Streaming jobs and the keyed upserts behind them."""
