@@ -24,7 +24,7 @@ from plugmetrics.operators.load import THRESHOLD, load_readings
 from plugmetrics.operators.sequence import time_bucket
 from plugmetrics.operators.tariff import rank_by_gap
 from plugmetrics.schema import PLUG_METER, READINGS_SCHEMA
-from plugmetrics.streaming.tables import read_table, replace_partitions, upsert
+from plugmetrics.streaming.tables import read_table, replace_partitions, state_partitions, upsert
 
 CELL_KEYS = ("house_id", "plug_id", "day", "slot")
 
@@ -37,14 +37,15 @@ def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "update") -> None:
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(stream: DataFrame, handler, checkpoint: str, partitions: int | None = None) -> None:
+    with state_partitions(stream.sparkSession, partitions):
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
@@ -56,6 +57,7 @@ def stream_peak_load(
     threshold: float = THRESHOLD,
     files_per_batch: int | None = None,
     partition_seconds: int = 86400,
+    partitions: int | None = None,
 ) -> None:
     """Keep ``out_dir/peak_load_houses`` current while readings stream in.
 
@@ -65,7 +67,8 @@ def stream_peak_load(
     micro-batches of recent readings, since a late reading then rewrites one
     hour of totals). The per-house maxima of the touched spans are replaced in
     ``out_dir/span_peaks``, and the result table is rebuilt from those small
-    maxima.
+    maxima. ``partitions`` sets the number of state partitions of a new
+    checkpoint (default: the session's shuffle partitions).
     """
     totals = (
         load_readings(reading_stream(spark, source_dir, files_per_batch))
@@ -90,7 +93,7 @@ def stream_peak_load(
         )
         peaks.write.mode("overwrite").parquet(f"{out_dir}/peak_load_houses")
 
-    _run(totals, handle, checkpoint)
+    _run(totals, handle, checkpoint, partitions)
 
 
 def cell_state(readings: DataFrame, meter_keys=PLUG_METER) -> DataFrame:
@@ -132,6 +135,7 @@ def stream_cells(
     slot_stats: bool = False,
     tariff_gaps: bool = False,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Maintain the cell table ``out_dir/cells`` while work readings stream in.
 
@@ -161,7 +165,7 @@ def stream_cells(
                 f"{out_dir}/tariff_gap"
             )
 
-    _run(state, handle, checkpoint)
+    _run(state, handle, checkpoint, partitions)
 
 
 def tariff_sums(cells: DataFrame) -> DataFrame:
@@ -212,6 +216,7 @@ def stream_dedupe_readings(
     table_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Append the first copy of each reading id to ``table_path``; later copies never pass.
 
@@ -220,10 +225,11 @@ def stream_dedupe_readings(
     each batch once, so a restart emits no id twice.
     """
     first_copies = reading_stream(spark, source_dir, files_per_batch).dropDuplicates(["id"])
-    query = (
-        first_copies.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            first_copies.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(table_path)
+        )
     query.awaitTermination()

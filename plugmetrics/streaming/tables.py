@@ -10,6 +10,8 @@ Replaying the same upsert leaves the table unchanged.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +60,25 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys, partition_c
         merged = kept.unionByName(updates.select(*stored.columns))
     replace_partitions(merged.checkpoint(), path, partition_col)
     return days
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streaming queries with ``partitions`` state partitions.
+
+    A stateful streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (the checkpoint keeps
+    it), and adaptive execution does not coalesce them. Inside this block the
+    setting is ``partitions``; a started query keeps its own copy of the
+    session, so the previous value is restored on leaving.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

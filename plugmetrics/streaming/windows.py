@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plugmetrics.operators.load import load_readings
 from plugmetrics.streaming.readings import reading_stream
+from plugmetrics.streaming.tables import state_partitions
 
 
 def windowed_peak_load(readings: DataFrame, lateness: str = "1 hour", window: str = "6 hours") -> DataFrame:
@@ -46,14 +47,16 @@ def watermarked_window_load(
     checkpoint: str,
     lateness: str = "1 hour",
     files_per_batch: int | None = 1,
+    partitions: int | None = None,
 ) -> None:
     """Append each closed six-hour window's peak house load to ``table_path``."""
     stream = windowed_peak_load(reading_stream(spark, source_dir, files_per_batch), lateness)
-    query = (
-        stream.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            stream.writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(table_path)
+        )
     query.awaitTermination()

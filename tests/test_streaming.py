@@ -204,3 +204,12 @@ def test_peak_load_stream_with_hour_partitions(spark):
     stream_readings.stream_peak_load(spark, source, out, ckpt, files_per_batch=1, partition_seconds=3600)
     batch = spark.createDataFrame(ROWS, READINGS_SCHEMA)
     assert_same_rows(rows_of_spark(stream_readings.read_peaks(spark, out)), rows_of_spark(load.peak_load_houses(batch)))
+
+
+def test_state_partitions_setting_is_restored(spark):
+    from plugmetrics.streaming.tables import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
