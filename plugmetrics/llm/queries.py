@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.llm import bpe, language_id, packing, token_counts, toxicity
+from plugmetrics.llm import bpe, decontamination, language_id, neighbours, packing, quality, token_counts, toxicity
 from plugmetrics.llm.sampling import remainder
 from plugmetrics.session import checkpoint_root
 from plugmetrics.sources.readings import table_path
@@ -65,3 +65,24 @@ def pack(documents: DataFrame) -> DataFrame:
     pieces = packing.tokenize_pieces(documents, bpe.tokenizer_json("word_bpe_49k.json"), SEQUENCE_TOKENS)
     packed = packing.pack_pieces(pieces.checkpoint(), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(embeddings.filter(F.col("vec_id") % 50 == 0), embeddings, k=5)
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, co-trained on four fifths of the labelled ones."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    known = labels.filter(remainder(F.col("doc_id"), 5) != 1).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(documents, quality.fit_quality(documents, known))
+    held_out = (remainder(F.col("doc_id"), 5) == 1).alias("held_out")
+    return scored.select("doc_id", held_out, "text_score", "page_score", "score", (F.col("score") >= 0.5).alias("keep"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it."""
+    checkpoint_root(spark)
+    return decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -11,27 +11,20 @@ def remainder(key: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-def labelled_texts(
-    documents: DataFrame, labels: DataFrame, per_label: int, text_chars: int, salt: int = 0
-) -> list[tuple[str, object]]:
-    """Up to ``per_label`` texts of every label, as ``(text, label)``.
+def labelled_rows(documents: DataFrame, labels: DataFrame, per_label: int, salt: int = 0) -> DataFrame:
+    """Up to ``per_label`` documents of every label, with their columns and ``label``.
 
-    ``labels`` has the columns ``doc_id`` and ``label``; ``documents`` has
-    ``doc_id`` and ``text``. Rows are chosen by a hash of their id, so a run
-    repeats its sample. Null ids, texts and labels take no part; equal texts of
-    a label count once. At most ``text_chars`` characters of a text are kept.
-    The number of different labels is taken to be small.
+    ``labels`` has the columns ``doc_id`` and ``label``. Rows are chosen by a
+    hash of their id, so a run repeats its sample. Null ids and labels take no
+    part. The number of different labels is taken to be small.
     """
     labels = labels.select("doc_id", "label").dropna()
     spread = 1 << 30
     place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(salt)), F.lit(spread))
-    counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
-    if not counts:
-        return []
     within = F.lit(False)
-    for label, count in counts.items():
-        share = min(1.0, 1.5 * per_label / count)
-        within = within | ((F.col("label") == F.lit(label)) & (place <= int(share * spread)))
+    for row in labels.groupBy("label").count().collect():
+        share = min(1.0, 1.5 * per_label / row["count"])
+        within = within | ((F.col("label") == F.lit(row["label"])) & (place <= int(share * spread)))
     by_place = Window.partitionBy("label").orderBy("place", "doc_id")
     chosen = (
         labels.filter(within)
@@ -42,11 +35,16 @@ def labelled_texts(
         .select("doc_id", "label")
     )
     # At most per_label rows a label: small enough to send to every task.
-    texts = (
-        documents.select("doc_id", F.substring("text", 1, text_chars).alias("text"))
-        .filter(F.col("text").isNotNull())
-        .join(F.broadcast(chosen), "doc_id")
-        .select("text", "label")
-        .distinct()
-    )
-    return sorted(((row["text"], row["label"]) for row in texts.collect()), key=lambda pair: (str(pair[1]), pair[0]))
+    return documents.join(F.broadcast(chosen), "doc_id")
+
+
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, per_label: int, text_chars: int, salt: int = 0
+) -> list[tuple[str, object]]:
+    """Sampled ``(text, label)`` pairs; equal texts of a label count once, null texts not at all.
+
+    At most ``text_chars`` characters of a sampled text are used.
+    """
+    texts = documents.select("doc_id", F.substring("text", 1, text_chars).alias("text")).filter(F.col("text").isNotNull())
+    rows = labelled_rows(texts, labels, per_label, salt).select("text", "label").distinct().collect()
+    return sorted(((row["text"], row["label"]) for row in rows), key=lambda pair: (str(pair[1]), pair[0]))
