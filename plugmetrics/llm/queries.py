@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.llm import bpe, decontamination, language_id, neighbours, packing, quality, token_counts, toxicity
+from plugmetrics.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    language_model,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeated_text,
+    token_counts,
+    toxicity,
+)
 from plugmetrics.llm.sampling import remainder
 from plugmetrics.session import checkpoint_root
 from plugmetrics.sources.readings import table_path
@@ -86,3 +98,24 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it."""
     checkpoint_root(spark)
     return decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by sets of three-word n-grams that are equal to 90 percent."""
+    checkpoint_root(spark)
+    return near_duplicates.find_near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learned from four fifths of them."""
+    checkpoint_root(spark)
+    documents = _table(spark, data_dir, "documents")
+    held_out = remainder(F.col("doc_id"), 5) == 1
+    scored = language_model.score_documents(documents, documents.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing 50-byte strings of earlier documents does to every document."""
+    found = repeated_text.remove_repeats(_table(spark, data_dir, "documents"), threshold=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

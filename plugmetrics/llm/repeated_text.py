@@ -20,7 +20,7 @@ keys, never texts, are compared across documents. Equal strings get equal
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +95,7 @@ def _to_documents(keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
     return pa.Table.from_batches([exchange.deal(exchange.bucket_of(docs, buckets), keys)])
 
 
-def remove_repeats(documents: DataFrame, threshold: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte inside a ``threshold``-byte string that also starts in a smaller document.
 
     ``documents`` has an integer ``doc_id`` and ``text``. Strings are judged on
@@ -103,18 +103,21 @@ def remove_repeats(documents: DataFrame, threshold: int = 50) -> DataFrame:
     remaining ``text`` (without characters cut in half), the exact remaining
     bytes ``kept``, ``n_bytes``, ``n_removed``, ``n_spans`` and
     ``kept_sha256``. Null texts are empty; a null id counts as larger than any
-    other; rows with the same id never take from each other.
+    other; rows with the same id never take from each other. The columns named in
+    ``carry`` come along in a struct ``carried``.
     """
     if threshold < PREFIX:
         raise ValueError(f"threshold must be at least {PREFIX}")
     buckets = exchange.bucket_count(documents.sparkSession)
     own = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    source = documents.select(own.alias("doc"), "text")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    source = documents.select(own.alias("doc"), "text", *carried)
+    carried_type = f", carried {source.schema['carried'].dataType.simpleString()}" if carry else ""
 
     def with_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bucket = exchange.bucket_of(batch["doc"].to_numpy(), buckets).astype(np.int32)
-            yield pa.record_batch([pa.array(bucket), batch["doc"], batch["text"]], names=["bucket", "doc", "text"])
+            yield pa.record_batch([pa.array(bucket), *batch.columns], names=["bucket", *batch.schema.names])
 
     def representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,15 +190,16 @@ def remove_repeats(documents: DataFrame, threshold: int = 50) -> DataFrame:
         ends = np.concatenate([(runs.start + runs.length)[whole], start + 1]) + threshold - 1
         change = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
         gone = np.cumsum(change)[: len(data)] > 0
-        return _cut(docs, data, borders, gone)
+        found = _cut(docs, data, borders, gone)
+        return found.append_column("carried", texts["carried"]) if carry else found
 
-    texts = source.mapInArrow(with_bucket, "bucket int, doc long, text string").groupBy("bucket")
-    candidates = source.mapInArrow(representatives, exchange.PACKED).groupBy("bucket").applyInArrow(shared, exchange.PACKED)
+    texts = source.mapInArrow(with_bucket, f"bucket int, doc long, text string{carried_type}").groupBy("bucket")
+    candidates = source.select("doc", "text").mapInArrow(representatives, exchange.PACKED).groupBy("bucket").applyInArrow(shared, exchange.PACKED)
     runs = texts.cogroup(candidates.groupBy("bucket")).applyInArrow(runs_of, exchange.PACKED)
     told = runs.groupBy("bucket").applyInArrow(judge_runs, exchange.PACKED)
     windows = texts.cogroup(told.groupBy("bucket")).applyInArrow(windows_of, exchange.PACKED)
     answers = windows.groupBy("bucket").applyInArrow(judge_windows, exchange.PACKED)
-    return texts.cogroup(answers.groupBy("bucket")).applyInArrow(removed, RESULT)
+    return texts.cogroup(answers.groupBy("bucket")).applyInArrow(removed, RESULT + carried_type)
 
 
 def _cut(docs: np.ndarray, data: np.ndarray, borders: np.ndarray, gone: np.ndarray) -> pa.Table:
