@@ -8,7 +8,7 @@ small when that setting fits the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ _SCHEMA = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), *((name, pa.b
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Four buckets for every shuffle partition, to even out their sizes."""
-    return 4 * max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Two buckets for every shuffle partition, to even out their sizes."""
+    return 2 * max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -31,34 +31,36 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def deal(buckets: np.ndarray, key: np.ndarray, other: np.ndarray | None = None, doc: np.ndarray | None = None, kind: int = 0) -> pa.RecordBatch:
-    """One packed row for every bucket that has keys. Documents are kept as differences, which compress well."""
+    """One packed row for every bucket that has keys. Documents are kept as differences, in as few bytes as these need."""
     order = np.argsort(buckets, kind="stable")
     own, first = np.unique(buckets[order], return_index=True)
     cuts = np.append(first, len(order))
 
-    def packed(values: np.ndarray | None, differences: bool = False) -> list[bytes]:
+    def packed(values: np.ndarray | None, write: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> list[bytes]:
         if values is None:
             return [b""] * len(own)
         values = values[order]
-        parts = (values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
-        return [(np.diff(part, prepend=part.dtype.type(0)) if differences else part).tobytes() for part in parts]
+        return [write(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
-    columns = [own.astype(np.int32), np.full(len(own), kind, np.int32), packed(key), packed(other), packed(doc, differences=True)]
+    columns = [own.astype(np.int32), np.full(len(own), kind, np.int32), packed(key), packed(other), packed(doc, _differences)]
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA, strict=True)], schema=_SCHEMA)
 
 
+def _differences(values: np.ndarray) -> bytes:
+    """Differences of integers, led by a byte that tells their width."""
+    steps = np.diff(values.astype(np.int64, copy=False), prepend=np.int64(0))
+    kind = next(kind for kind in "bhiq" if (steps == steps.astype(kind)).all())
+    return kind.encode() + steps.astype(kind).tobytes()
+
+
 def received(table: pa.Table, kind: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, their companions and their documents from all packed rows of a kind."""
     rows = [row for row in zip(*(table[name].to_pylist() for name in ("kind", "key", "other", "doc")), strict=True) if row[0] == kind]
     key, other = (np.frombuffer(b"".join(row[i] for row in rows), np.uint64) for i in (1, 2))
-    docs = [np.cumsum(np.frombuffer(row[3], np.int64)) for row in rows]
+    docs = [np.cumsum(np.frombuffer(row[3], chr(row[3][0]), offset=1), dtype=np.int64) for row in rows if row[3]]
     return key, other, np.concatenate(docs) if docs else np.zeros(0, np.int64)
 
 
-def table_of(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    return pa.Table.from_batches(list(batches), schema=_SCHEMA)
-
-
 def contains(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key is in a sorted array."""
     if not len(sorted_keys):

@@ -24,6 +24,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,12 +85,12 @@ def _own_key(key: np.ndarray, doc: np.ndarray, kind: int) -> np.ndarray:
     return mix(key ^ mix(doc.astype(np.uint64) * np.uint64(4) + np.uint64(kind)))
 
 
-def _group(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _group(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The documents of a bucket as one byte array."""
-    docs = table["doc"].to_numpy()
-    blocks = list(text_blocks(table["text"], block_bytes=1 << 62))
-    _, _, data, borders = blocks[0] if blocks else (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
-    return table, docs, data, borders
+    unpack = zstandard.ZstdDecompressor()
+    texts = [unpack.decompress(text) for text in table["text"].to_pylist()]
+    borders = np.append(0, np.cumsum([len(text) for text in texts], dtype=np.int64))
+    return table["doc"].to_numpy(), np.frombuffer(b"".join(texts), np.uint8), borders
 
 
 def _to_documents(keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
@@ -115,9 +117,12 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
     carried_type = f", carried {source.schema['carried'].dataType.simpleString()}" if carry else ""
 
     def with_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1)  # texts take most of the shuffle
         for batch in batches:
             bucket = exchange.bucket_of(batch["doc"].to_numpy(), buckets).astype(np.int32)
-            yield pa.record_batch([pa.array(bucket), *batch.columns], names=["bucket", *batch.schema.names])
+            texts = pa.array([pack.compress((text or "").encode()) for text in batch["text"].to_pylist()], pa.binary())
+            columns = {"bucket": pa.array(bucket), "doc": batch["doc"], "text": texts} | ({"carried": batch["carried"]} if carry else {})
+            yield pa.record_batch(list(columns.values()), names=list(columns))
 
     def representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +143,7 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         return pa.Table.from_batches([exchange.deal(once[0].astype(np.uint32), once[1])])
 
     def runs_of(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        _, docs, data, borders = _group(texts)
+        docs, data, borders = _group(texts)
         runs = _Runs(data, borders, docs, threshold)
         runs.keep(exchange.contains(np.sort(exchange.received(answers)[0]), runs.representative))
         order = np.argsort(runs.doc, kind="stable")
@@ -160,7 +165,7 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         return _to_documents(keys, np.concatenate([doc[repeated], doc[still_open]]), buckets)
 
     def windows_of(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        _, docs, data, borders = _group(texts)
+        docs, data, borders = _group(texts)
         told = np.sort(exchange.received(answers)[0])
         runs = _Runs(data, borders, docs, threshold)
         _, key, doc = runs.windows(exchange.contains(told, _own_key(runs.content(), runs.doc, OPEN)))
@@ -175,11 +180,11 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         new = np.append(True, key[1:] != key[:-1])[: len(key)]
         repeated = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else np.zeros(0, bool)
         answers = _to_documents(_own_key(key[repeated], doc[repeated], WINDOW), doc[repeated], buckets)
-        onward = table.filter(pa.compute.equal(table["kind"], 1))
+        onward = table.filter(pc.equal(table["kind"], 1))
         return pa.concat_tables([answers, onward.cast(answers.schema)])
 
     def removed(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        _, docs, data, borders = _group(texts)
+        docs, data, borders = _group(texts)
         told = np.sort(np.concatenate([exchange.received(answers, kind)[0] for kind in (0, 1)]))
         runs = _Runs(data, borders, docs, threshold)
         content = runs.content()
@@ -193,7 +198,7 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         found = _cut(docs, data, borders, gone)
         return found.append_column("carried", texts["carried"]) if carry else found
 
-    texts = source.mapInArrow(with_bucket, f"bucket int, doc long, text string{carried_type}").groupBy("bucket")
+    texts = source.mapInArrow(with_bucket, f"bucket int, doc long, text binary{carried_type}").groupBy("bucket")
     candidates = source.select("doc", "text").mapInArrow(representatives, exchange.PACKED).groupBy("bucket").applyInArrow(shared, exchange.PACKED)
     runs = texts.cogroup(candidates.groupBy("bucket")).applyInArrow(runs_of, exchange.PACKED)
     told = runs.groupBy("bucket").applyInArrow(judge_runs, exchange.PACKED)
