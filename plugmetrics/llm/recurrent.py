@@ -83,7 +83,7 @@ def score_texts(model: dict, symbols: np.ndarray, borders: np.ndarray, columns:
             for t in range(first, min(first + window, int(own[0]))):
                 active = int(np.searchsorted(-own, -t, "left"))  # texts longer than t come first
                 h = _step(model, before[:active], h[:active])[0]
-                before = symbols[start[:active] + t]
+                before = symbols[start[:active] + t].astype(np.int64)
                 states.append(h)
                 targets.append(before)
                 places.append(rows[:active])
