@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_U32 = 4294967296
-_HALF = 2147483648
+#: How far order keys of neighbouring seconds lie apart.
+SECOND = Decimal(1 << 64)
+
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _wide(c: Column) -> Column:
+    return c.cast("decimal(20,0)")
+
+
 def is_usable(value="value") -> Column:
     """True for a non-null, finite measurement."""
     v = _col(value)
@@ -20,26 +27,20 @@ def is_usable(value="value") -> Column:
 
 
 def order_key(ts="ts", id_="id") -> Column:
-    """Pack ``(ts, id)`` into one long that sorts like the pair.
+    """``ts * 2^64 + id``: one decimal that sorts like the pair ``(ts, id)``.
 
-    Readings are ordered by measurement second and, within a second, by id.
-    Both are unsigned 32-bit numbers in the feed, so ``(ts - 2^31) * 2^32 + id``
-    is exact and keeps min/max/min_by/max_by in hash aggregates (a struct key
-    would force a sort-based aggregate). A row outside that range fails the
-    query instead of being ordered wrongly.
+    Readings are ordered by measurement second and, within a second, by id. A
+    single number keeps min/max/min_by/max_by in hash aggregates, which a struct
+    would not, and holds any 64-bit id.
     """
-    ts, id_ = _col(ts), _col(id_)
-    ok = ts.between(0, _U32 - 1) & id_.between(0, _U32 - 1)
-    return F.when(ok, (ts - _HALF) * _U32 + id_).otherwise(
-        F.raise_error(F.lit("reading ts and id must lie in [0, 2^32)"))
-    )
+    return (_wide(_col(ts)) * F.lit(SECOND) + _wide(_col(id_))).cast("decimal(38,0)")
 
 
 def order_key_ts(key) -> Column:
     """The ``ts`` packed into an :func:`order_key`."""
-    return F.shiftright(_col(key), 32) + _HALF
+    return F.call_function("div", _col(key) + F.lit(SECOND / 2), F.lit(SECOND)).cast("bigint")
 
 
 def order_key_id(key) -> Column:
     """The ``id`` packed into an :func:`order_key`."""
-    return F.pmod(_col(key), F.lit(_U32))
+    return (_col(key) - _wide(order_key_ts(key)) * F.lit(SECOND)).cast("bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plugmetrics.functions.time import PEAK_SLOTS, WEEKEND_DAYS, day_of_week, epoch_day, is_peak, time_slot
 from plugmetrics.functions.values import is_usable, order_key, order_key_ts
-from plugmetrics.operators.sequence import MAX_BUCKET_ROWS, stitch_previous, with_meter_buckets
+from plugmetrics.operators.sequence import BUCKET, stitch_previous, time_bucket
 from plugmetrics.schema import PLUG_METER, WORK
 
 
@@ -131,7 +131,7 @@ def house_counter_bounds(readings: DataFrame, meter_keys=PLUG_METER) -> DataFram
 
 
 def reset_aware_plug_energy(
-    readings: DataFrame, slot_hours: int = 6, bucket_seconds: int = 3600, max_bucket_rows: int | None = MAX_BUCKET_ROWS
+    readings: DataFrame, slot_hours: int = 6, bucket_seconds: int = 3600
 ) -> DataFrame:
     """Cell energy that treats a falling counter as a restart from zero.
 
@@ -144,7 +144,7 @@ def reset_aware_plug_energy(
     """
     cell = ["house_id", "household_id", "plug_id", "day", "slot"]
     rows = with_buckets(work_readings(readings), slot_hours).select(*cell, "ts", "value", order_key("ts", "id").alias("k"))
-    rows = with_meter_buckets(rows, cell, bucket_seconds, max_bucket_rows)
+    rows = rows.withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     seq = stitch_previous(rows, cell, "k", ["value", "k"])
     diff = F.col("value") - F.col("prev_value")
     steps = (

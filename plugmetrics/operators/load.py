@@ -62,15 +62,12 @@ def peak_load_houses(readings: DataFrame, threshold: float = THRESHOLD) -> DataF
 
 def max_house_load(readings: DataFrame) -> DataFrame:
     """Largest total load of every house and the earliest second it occurred."""
-    totals = house_load(readings).select("house_id", "ts", "total_load")
-    peaks = totals.groupBy("house_id").agg(F.max("total_load").alias("max_load"))
-    # One row per house on the right-hand side; adaptive execution broadcasts it
-    # when its measured size is small and shuffles it otherwise.
+    peak = F.max(F.struct("total_load", (-F.col("ts")).alias("before"))).alias("peak")
     return (
-        totals.join(peaks, "house_id")
-        .filter(F.col("total_load") == F.col("max_load"))
+        house_load(readings)
         .groupBy("house_id")
-        .agg(F.first("max_load").alias("max_load"), F.min("ts").alias("peak_ts"))
+        .agg(peak)
+        .select("house_id", F.col("peak.total_load").alias("max_load"), (-F.col("peak.before")).alias("peak_ts"))
     )
 
 

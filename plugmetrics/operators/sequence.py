@@ -11,10 +11,8 @@ last reading of each bucket (and running totals) over to the next bucket that
 has data. The summary window holds one row per bucket of one meter, and the
 join back to the rows reuses the rows' ``(meter, bucket)`` partitioning.
 
-Buckets are an hour wide for ordinary meters. A meter whose average rate
-would put more than ``max_bucket_rows`` rows into an hour gets buckets of a
-half, a quarter, ... of an hour (down to one second), chosen from a small
-per-meter count and time span, so a hot meter is split over many tasks.
+Buckets are an hour wide for every meter unless a job asks for other ones, so a
+task orders one meter-hour whatever the length of the meter's history.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from plugmetrics.schema import HOUSEHOLD_METER, LOAD, WORK
 
 BUCKET = "bucket"
 BUCKET_SECONDS = 3600
-MAX_BUCKET_ROWS = 4_000_000
 
 
 def time_bucket(ts="ts", bucket_seconds: int = BUCKET_SECONDS) -> F.Column:
@@ -36,36 +33,6 @@ def time_bucket(ts="ts", bucket_seconds: int = BUCKET_SECONDS) -> F.Column:
     return ((t - F.pmod(t, F.lit(bucket_seconds))) / bucket_seconds).cast("long")
 
 
-def with_meter_buckets(
-    rows: DataFrame, group, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int | None = MAX_BUCKET_ROWS
-) -> DataFrame:
-    """Add ``bucket``: ``ts`` cut into buckets sized per ``group``.
-
-    Every group uses ``bucket_seconds``, divided by the smallest power of two
-    that brings its average rows per bucket to at most ``max_bucket_rows``
-    (``None`` keeps ``bucket_seconds`` everywhere). The per-group widths are one
-    row per group, joined back to the rows.
-    """
-    group = list(group)
-    if max_bucket_rows is None:
-        return rows.withColumn(BUCKET, time_bucket("ts", bucket_seconds))
-    spans = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_lo"), F.max("ts").alias("_hi")
-    )
-    per_bucket = F.col("_n") / (F.floor((F.col("_hi") - F.col("_lo")) / bucket_seconds) + 1)
-    halvings = F.when(per_bucket <= max_bucket_rows, F.lit(0)).otherwise(
-        F.ceil(F.log2(per_bucket / max_bucket_rows))
-    )
-    width = F.greatest(F.floor(F.lit(bucket_seconds) / F.pow(F.lit(2.0), halvings)), F.lit(1)).cast("long")
-    widths = spans.select(*group, width.alias("_width"))
-    t = F.col("ts")
-    return (
-        rows.join(widths, group)
-        .withColumn(BUCKET, ((t - F.pmod(t, F.col("_width"))) / F.col("_width")).cast("long"))
-        .drop("_width")
-    )
-
-
 def stitch_previous(rows: DataFrame, group, key: str, carry) -> DataFrame:
     """Add ``prev_<c>`` for each column ``c`` in ``carry``: its value in the
     previous row of the same ``group`` when rows are ordered by ``key``.
@@ -109,7 +76,7 @@ def running_count(rows: DataFrame, group, key: str, flag: str, name: str) -> Dat
 
 
 def counter_resets(
-    readings: DataFrame, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int | None = MAX_BUCKET_ROWS
+    readings: DataFrame, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
     """Readings whose work counter is below the meter's previous reading.
 
@@ -121,7 +88,7 @@ def counter_resets(
         readings.filter((F.col("property") == WORK) & is_usable("value"))
         .select(*HOUSEHOLD_METER, "id", "ts", "value", order_key("ts", "id").alias("k"))
     )
-    rows = with_meter_buckets(rows, HOUSEHOLD_METER, bucket_seconds, max_bucket_rows)
+    rows = rows.withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     seq = stitch_previous(rows, HOUSEHOLD_METER, "k", ["value"])
     return seq.filter(F.col("value") < F.col("prev_value")).select(
         *HOUSEHOLD_METER,
@@ -137,7 +104,6 @@ def reporting_gaps(
     readings: DataFrame,
     max_gap: int = 21600,
     bucket_seconds: int = BUCKET_SECONDS,
-    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Stretches longer than ``max_gap`` seconds without a reading of one kind.
 
@@ -150,7 +116,7 @@ def reporting_gaps(
         readings.filter(F.col("property").isin(WORK, LOAD))
         .select(*group, "ts")
     )
-    rows = with_meter_buckets(rows, group, bucket_seconds, max_bucket_rows)
+    rows = rows.withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     seq = stitch_previous(rows, group, "ts", ["ts"])
     return seq.filter(F.col("ts") - F.col("prev_ts") > max_gap).select(
         *group,
@@ -165,7 +131,6 @@ def load_sessions(
     on_watts: float = 10.0,
     max_gap: int = 900,
     bucket_seconds: int = BUCKET_SECONDS,
-    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Periods in which a plug was on: runs of readings above ``on_watts``, each
     at most ``max_gap`` seconds after the previous one.
@@ -178,7 +143,7 @@ def load_sessions(
         readings.filter((F.col("property") == LOAD) & is_usable("value") & (F.col("value") > on_watts))
         .select(*HOUSEHOLD_METER, "ts", "value", order_key("ts", "id").alias("k"))
     )
-    rows = with_meter_buckets(rows, HOUSEHOLD_METER, bucket_seconds, max_bucket_rows)
+    rows = rows.withColumn(BUCKET, time_bucket("ts", bucket_seconds))
     seq = stitch_previous(rows, HOUSEHOLD_METER, "k", ["ts", "k"])
     flagged = seq.withColumn("is_copy", F.coalesce(F.col("prev_k") == F.col("k"), F.lit(False))).withColumn(
         "starts", F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > max_gap)

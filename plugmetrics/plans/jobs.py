@@ -27,11 +27,11 @@ from plugmetrics.sources.readings import read_raw_lines, read_readings, read_res
 def peak_load_houses(spark: SparkSession, data_dir: str, threshold: float = load.THRESHOLD) -> DataFrame:
     """Houses whose combined load reaches ``threshold``; also written as ``query1output``.
 
-    The result has one row per house, so it is cached once and both the text
-    output and the returned frame read it from the cache.
+    The result has one row per house; it is checkpointed, and both the text
+    output and the returned frame read it from there.
     """
-    result = load.peak_load_houses(read_readings(spark, data_dir), threshold).persist()
     out = work_path(spark, "peak-load-houses")
+    result = load.peak_load_houses(read_readings(spark, data_dir), threshold).checkpoint()
     export.write_tuple_text(
         result.select("house_id", F.lit(None).cast("int").alias("second_key"), F.col("max_load").alias("value")),
         f"{out}/{PEAK_RESULT}",
@@ -85,10 +85,10 @@ def standby_plugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot energy mean and deviation; also written as ``query2mean`` and ``query2standardDeviation``.
 
-    One row per house and slot: the result is cached once for both outputs.
+    One row per house and slot: the result is checkpointed for both outputs.
     """
-    result = energy.slot_energy_stats(read_readings(spark, data_dir)).persist()
     out = work_path(spark, "slot-energy-stats")
+    result = energy.slot_energy_stats(read_readings(spark, data_dir)).checkpoint()
     export.write_tuple_text(
         result.select("house_id", F.col("slot").alias("second_key"), F.col("mean_energy").alias("value")),
         f"{out}/{MEAN_RESULT}",
@@ -103,10 +103,10 @@ def slot_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plugs ranked by tariff gap; also written, in order, as ``query3``.
 
-    One row per meter: the sorted result is cached once for both outputs.
+    One row per meter: the sorted result is checkpointed for both outputs.
     """
-    result = tariff.tariff_gap_ranking(read_readings(spark, data_dir)).persist()
     out = work_path(spark, "tariff-gap-ranking")
+    result = tariff.tariff_gap_ranking(read_readings(spark, data_dir)).checkpoint()
     export.write_tuple_text(
         result.select("house_id", F.col("plug_id").alias("second_key"), F.col("gap").alias("value")),
         f"{out}/{GAP_RESULT}",

@@ -21,7 +21,7 @@ from plugmetrics.operators.tariff import rank_by_gap, tariff_gap_from_cells
 from plugmetrics.plans.export import tagged_results, write_report
 from plugmetrics.schema import PLUG_METER
 from plugmetrics.functions.time import PEAK_SLOTS, WEEKEND_DAYS
-from plugmetrics.session import work_path
+from plugmetrics.session import checkpoint_root, work_path
 from plugmetrics.sources.lines import (
     ingest_zero_row_judged,
     judge_lines,
@@ -52,14 +52,15 @@ def report_results(
 ):
     """``(peaks, stats, gaps)`` of a readings frame; ``gaps`` is sorted.
 
-    The cell table is checkpointed (both energy reports read it); the three
-    results have one row per house, house slot or meter and are cached, since
-    each is written and returned.
+    The cell table is checkpointed (both energy reports read it), and so are the
+    three results, since each is written and returned: they have one row per
+    house, house slot or meter.
     """
+    checkpoint_root(readings.sparkSession)
     cells = cell_table(readings, meter_keys, peak_slots=peak_slots, weekend_days=weekend_days).checkpoint()
-    peaks = peak_load_houses(readings, threshold).persist()
-    stats = slot_stats_from_daily(house_slot_energy_from_cells(cells)).persist()
-    gaps = rank_by_gap(tariff_gap_from_cells(cells, meter_keys), meter_keys).persist()
+    peaks = peak_load_houses(readings, threshold).checkpoint()
+    stats = slot_stats_from_daily(house_slot_energy_from_cells(cells)).checkpoint()
+    gaps = rank_by_gap(tariff_gap_from_cells(cells, meter_keys), meter_keys).checkpoint()
     return peaks, stats, gaps
 
 

@@ -42,3 +42,8 @@ MEAN_RESULT = "query2mean"
 STDDEV_RESULT = "query2standardDeviation"
 GAP_RESULT = "query3"
 RESULT_NAMES = (PEAK_RESULT, MEAN_RESULT, STDDEV_RESULT, GAP_RESULT)
+
+#: ``maxFileAge`` of file streams. By default they forget, and ignore, files more
+#: than a week older than the newest; a late or repeated delivery would be lost
+#: or taken twice. Spark keeps every path it has taken.
+ALL_FILES = "36500d"

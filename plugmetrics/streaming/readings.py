@@ -23,7 +23,7 @@ from plugmetrics.operators.energy import house_slot_energy_from_cells, slot_stat
 from plugmetrics.operators.load import THRESHOLD, load_readings
 from plugmetrics.operators.sequence import time_bucket
 from plugmetrics.operators.tariff import rank_by_gap
-from plugmetrics.schema import PLUG_METER, READINGS_SCHEMA
+from plugmetrics.schema import ALL_FILES, PLUG_METER, READINGS_SCHEMA
 from plugmetrics.streaming.tables import read_table, replace_partitions, state_partitions, upsert
 
 CELL_KEYS = ("house_id", "plug_id", "day", "slot")
@@ -31,7 +31,7 @@ CELL_KEYS = ("house_id", "plug_id", "day", "slot")
 
 def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """New readings files under ``source_dir`` as a stream of typed readings."""
-    reader = spark.readStream.schema(READINGS_SCHEMA)
+    reader = spark.readStream.schema(READINGS_SCHEMA).option("maxFileAge", ALL_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -100,33 +100,58 @@ def test_bucket_width_does_not_change_ordered_scans(spark):
     for scan in (sequence.counter_resets, sequence.reporting_gaps, sequence.load_sessions):
         hourly = rows_of_spark(scan(r))
         for width in (60, 86400, 7 * 86400):
-            assert_same_rows(rows_of_spark(scan(r, bucket_seconds=width, max_bucket_rows=None)), hourly)
-        # A tiny row budget splits every meter's hours into many small buckets.
-        assert_same_rows(rows_of_spark(scan(r, max_bucket_rows=3)), hourly)
+            assert_same_rows(rows_of_spark(scan(r, bucket_seconds=width)), hourly)
+        # Buckets of a few seconds split every meter's hours into many small ones.
+        assert_same_rows(rows_of_spark(scan(r, bucket_seconds=7)), hourly)
 
 
-def test_order_key_rejects_values_outside_32_bits(spark):
-    import pytest
-    from pyspark.errors import PySparkException
-    from pyspark.sql import functions as F
-
+def test_order_key_sorts_like_the_pair_for_any_id(spark):
     from plugmetrics.functions.values import order_key, order_key_id, order_key_ts
 
-    ok = spark.createDataFrame([(4294967295, 0), (0, 4294967295), (1614556800, 12)], "ts long, id long")
-    back = ok.select(order_key_ts(order_key("ts", "id")).alias("t"), order_key_id(order_key("ts", "id")).alias("i"))
-    assert [tuple(r) for r in back.collect()] == [(4294967295, 0), (0, 4294967295), (1614556800, 12)]
-    keys = [r[0] for r in ok.select(order_key("ts", "id")).collect()]
-    assert keys[1] < keys[2] < keys[0]
-    bad = spark.createDataFrame([(-1, 5)], "ts long, id long")
-    with pytest.raises(PySparkException):
-        bad.select(order_key(F.col("ts"), F.col("id"))).collect()
+    pairs = [(0, -5), (0, 4294967295), (0, 5_000_000_001), (1614556800, 12), (1614556800, 2**63 - 1), (4294967295, 0)]
+    df = spark.createDataFrame(pairs, "ts long, id long")
+    rows = df.select("ts", "id", order_key("ts", "id").alias("k")).select("*", order_key_ts("k").alias("t"), order_key_id("k").alias("i"))
+    found = sorted(rows.collect(), key=lambda r: r["k"])
+    assert [(r["ts"], r["id"]) for r in found] == [(r["t"], r["i"]) for r in found] == pairs
+
+
+def test_cells_resets_and_sessions_take_ids_beyond_32_bits(spark):
+    from plugmetrics.operators import sequence
+
+    # Readings made up for the test: one second, large ids in order of arrival.
+    base = 5_000_000_000
+    rows = [(base + i, 1614556800, float(v), p, 1, 1, 1) for i, (v, p) in enumerate([(4, 0), (9, 0), (2, 0), (50, 1)])]
+    df = spark.createDataFrame(rows, "id long, ts long, value double, property int, plug_id int, household_id int, house_id int")
+    cell = cells.cell_table(df).first()
+    assert (cell["first_value"], cell["last_value"], cell["readings_count"]) == (4.0, 2.0, 3)
+    assert sequence.counter_resets(df).count() == 1
+    assert sequence.load_sessions(df).count() == 1
+
+
+def test_peak_second_is_the_earliest_of_equal_peaks(spark):
+    from plugmetrics.operators import load
+
+    # Readings made up for the test: house 1 peaks twice, house 2 once.
+    rows = [(1, 20, 400.0, 1, 1, 1, 1), (2, 10, 300.0, 1, 1, 1, 1), (3, 10, 100.0, 1, 2, 1, 1), (4, 15, 9.0, 1, 1, 1, 2)]
+    df = spark.createDataFrame(rows, "id long, ts long, value double, property int, plug_id int, household_id int, house_id int")
+    assert sorted(map(tuple, load.max_house_load(df).collect())) == [(1, 400.0, 10), (2, 9.0, 15)]
+
+
+def test_carriage_returns_inside_fields_are_bad_numbers(spark):
+    from plugmetrics.functions.lines import line_fields, typed_fields, verdict
+
+    fields = ["1", "100", "1.5", "0", "1", "0", "2"]
+    lines = [",".join(f + "\r" * (i == k) for i, f in enumerate(fields)) for k in range(7)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string").select("n", line_fields().alias("_fields"))
+    found = {r["n"]: r["v"] for r in df.select("*", *typed_fields()).select("n", verdict().alias("v")).collect()}
+    assert found == {k: "bad_number" for k in range(6)} | {6: "valid"}  # the last one ends the line
 
 
 def test_reset_aware_energy_does_not_depend_on_buckets(spark):
     r = _readings(spark)
     base = rows_of_spark(cells.reset_aware_plug_energy(r))
-    assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, max_bucket_rows=2)), base)
-    assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, bucket_seconds=60, max_bucket_rows=None)), base)
+    assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, bucket_seconds=7)), base)
+    assert_same_rows(rows_of_spark(cells.reset_aware_plug_energy(r, bucket_seconds=60)), base)
 
 
 def test_time_bounds_reach_the_scan(spark):
@@ -137,3 +162,31 @@ def test_time_bounds_reach_the_scan(spark):
     assert f"GreaterThanOrEqual(ts,{day})" in plan and f"LessThan(ts,{day + 86400})" in plan
     days = {row.day for row in energy.house_slot_energy(r).collect()}
     assert days == {day // 86400}
+
+
+def test_reports_follow_a_replaced_table(spark, tmp_path):
+    # Readings made up for the test: the table is written twice with other loads.
+    for value in (400.0, 900.0):
+        rows = [(1, 1614556800, value, 1, 1, 1, 1)]
+        df = spark.createDataFrame(rows, "id long, ts long, value double, property int, plug_id int, household_id int, house_id int")
+        df.write.mode("overwrite").parquet(str(tmp_path / "plug_readings.parquet"))
+        assert [r["max_load"] for r in jobs.peak_load_houses(spark, str(tmp_path)).collect()] == [value]
+
+
+def test_streams_take_files_of_any_age_once(spark, tmp_path):
+    import os
+    import time
+
+    from plugmetrics.streaming.readings import reading_stream
+
+    source, out = tmp_path / "in", tmp_path / "out"
+    # Readings made up for the test: the second file is ten days older than the first.
+    for n, age in enumerate((0, 10 * 86400, 20 * 86400)):
+        rows = [(n, 1614556800, 1.0, 1, 1, 1, 1)]
+        df = spark.createDataFrame(rows, "id long, ts long, value double, property int, plug_id int, household_id int, house_id int")
+        df.coalesce(1).write.mode("append").parquet(str(source))
+        newest = max(source.glob("part-*"), key=lambda path: path.stat().st_mtime)
+        os.utime(newest, (time.time() - age,) * 2)
+        query = reading_stream(spark, str(source)).writeStream.option("checkpointLocation", str(tmp_path / "state"))
+        query.trigger(availableNow=True).format("parquet").start(str(out)).awaitTermination()
+    assert sorted(r["id"] for r in spark.read.parquet(str(out)).collect()) == [0, 1, 2]

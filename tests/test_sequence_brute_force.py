@@ -99,10 +99,10 @@ def norm(rows):
 @given(readings())
 def test_ordered_scans_match_brute_force(spark, pdf):
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None).values.tolist(), READINGS_SCHEMA)
-    for budget in (None, 2):
-        assert_same_rows(rows_of_spark(sequence.counter_resets(df, max_bucket_rows=budget)), norm(brute_resets(pdf)))
-        assert_same_rows(rows_of_spark(sequence.load_sessions(df, max_bucket_rows=budget)), norm(brute_sessions(pdf)))
-        assert_same_rows(rows_of_spark(sequence.reporting_gaps(df, max_bucket_rows=budget)), norm(brute_gaps(pdf)))
+    for width in (3600, 7):
+        assert_same_rows(rows_of_spark(sequence.counter_resets(df, bucket_seconds=width)), norm(brute_resets(pdf)))
+        assert_same_rows(rows_of_spark(sequence.load_sessions(df, bucket_seconds=width)), norm(brute_sessions(pdf)))
+        assert_same_rows(rows_of_spark(sequence.reporting_gaps(df, bucket_seconds=width)), norm(brute_gaps(pdf)))
         assert_same_rows(
-            rows_of_spark(cells.reset_aware_plug_energy(df, max_bucket_rows=budget)), norm(brute_reset_aware(pdf))
+            rows_of_spark(cells.reset_aware_plug_energy(df, bucket_seconds=width)), norm(brute_reset_aware(pdf))
         )
