@@ -13,6 +13,7 @@ element with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,6 @@ from plugmetrics.llm import exchange
 from plugmetrics.llm.arrays import mix, text_blocks, word_hashes
 from plugmetrics.llm.components import connected_components
 
-#: Slices beyond the necessary number, so that an empty slice rarely matters.
-SPARE = 2
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -66,16 +65,22 @@ class _Classes:
     """Size classes: similar sets lie in one class or in neighbouring ones."""
 
     def __init__(self, percent: int, largest: int) -> None:
-        low, tops, slices = 1, [], []
+        low, tops, slices, spares = 1, [], [], []
         while low <= largest:
             top = max(low, low * 100 // percent)
             together = top + top * 100 // percent
             # |x| + |y| - 2 |x & y| is at most this share of |x| + |y|
             differences = together * (100 - percent) // (100 + percent)
+            # Spare slices beyond the necessary number outweigh the empty ones that a set may have.
+            spare = 2
+            for _ in range(6):
+                empty = (differences + 1 + spare) * math.exp(-low / (differences + 1 + spare))
+                spare = min(2 + math.ceil(empty + 5 * empty**0.5), differences + 4)
             tops.append(top)
-            slices.append(differences + 1 + SPARE if differences else 0)
+            slices.append(differences + 1 + spare if differences else 0)
+            spares.append(spare)
             low = top + 1
-        self.tops, self.slices = np.array(tops), np.array(slices)
+        self.tops, self.slices, self.spares = np.array(tops), np.array(slices), np.array(spares)
 
 
 @lru_cache(maxsize=4)
@@ -101,7 +106,7 @@ def slice_keys(grams: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
         np.add.at(content, at, mix(elements ^ np.uint64(0x5DEECE66D)))
         set_of = np.repeat(np.arange(len(sizes)), slices)
         empty = np.bincount(at, minlength=first[-1]) == 0
-        many_empty = np.bincount(set_of, weights=empty, minlength=len(sizes)) > SPARE
+        many_empty = np.bincount(set_of, weights=empty, minlength=len(sizes)) > classes.spares[np.maximum(scheme, 0)]
         position = np.arange(first[-1]) - first[set_of]
         key = mix(content ^ mix((scheme[set_of] * (1 << 32) + position).astype(np.uint64) + np.uint64(1)))
         kept = ~empty | many_empty[set_of]
