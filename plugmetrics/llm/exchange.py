@@ -30,7 +30,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys.astype(np.uint64, copy=False)) % np.uint64(buckets)).astype(np.uint32)
 
 
-def deal(buckets: np.ndarray, key: np.ndarray, other: np.ndarray | None = None, doc: np.ndarray | None = None, kind: int = 0) -> pa.RecordBatch:
+def deal(buckets: np.ndarray, key: np.ndarray | None, other: np.ndarray | None = None, doc: np.ndarray | None = None, kind: int = 0) -> pa.RecordBatch:
     """One packed row for every bucket that has keys. Documents are kept as differences, in as few bytes as these need."""
     order = np.argsort(buckets, kind="stable")
     own, first = np.unique(buckets[order], return_index=True)
@@ -53,10 +53,10 @@ def _differences(values: np.ndarray) -> bytes:
     return kind.encode() + steps.astype(kind).tobytes()
 
 
-def received(table: pa.Table, kind: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def received(table: pa.Table, kind: int = 0, key_type: type = np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, their companions and their documents from all packed rows of a kind."""
     rows = [row for row in zip(*(table[name].to_pylist() for name in ("kind", "key", "other", "doc")), strict=True) if row[0] == kind]
-    key, other = (np.frombuffer(b"".join(row[i] for row in rows), np.uint64) for i in (1, 2))
+    key, other = (np.frombuffer(b"".join(row[i] for row in rows), of) for i, of in ((1, key_type), (2, np.uint64)))
     docs = [np.cumsum(np.frombuffer(row[3], chr(row[3][0]), offset=1), dtype=np.int64) for row in rows if row[3]]
     return key, other, np.concatenate(docs) if docs else np.zeros(0, np.int64)
 

@@ -1,6 +1,9 @@
 """Exact set-similarity self-join of documents' word n-grams.
 
-Sets are indexed by the content of slices of the hash range. With one slice more
+A set can only be similar to another one if most of its elements occur elsewhere,
+so all elements are counted first, and sets with too many of their own are left out.
+
+The others are indexed by the content of slices of the hash range. With one slice more
 than two similar sets can have differences, at least one slice is equal, so
 similar sets meet in that slice's list. Lists are kept by slice position and in
 blocks of sizes; blocks whose sizes rule similarity out are skipped as a whole.
@@ -19,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +119,62 @@ def slice_keys(grams: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(keys), np.concatenate(owners)
 
 
+#: Elements that a task remembers as known to be shared.
+REMEMBERED = 1 << 20
+_ALONE, _SHARED, _ANSWER = 0, 1, 2
+
+
+def _short(grams: np.ndarray) -> np.ndarray:
+    """Half of each hash; the bucket tells more. Chance matches only let a set stay."""
+    return (grams >> np.uint64(32)).astype(np.uint32)
+
+
+def _shared_elements(documents: DataFrame, words: int, buckets: int) -> DataFrame:
+    """``doc, n_shared``: for every document at least the number of its n-grams that others have too.
+
+    What several texts of a block share is answered at once and sent on without
+    them, so an n-gram that very many documents have stays small in the exchange.
+    Rows without an id are counted together under -1.
+    """
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.zeros(0, np.uint64)
+        for batch in batches:
+            ids = batch["doc_id"].fill_null(-1).to_numpy()
+            for first, end, data, borders in text_blocks(batch["text"]):
+                grams, starts = shingle_sets(data, borders, words)
+                docs = np.repeat(ids[first:end], np.diff(starts))
+                order = np.argsort(grams)
+                again = np.flatnonzero(grams[order[1:]] == grams[order[:-1]])
+                shared = np.zeros(len(grams), bool)
+                shared[order[again]] = shared[order[again + 1]] = True
+                known = exchange.contains(told, grams)
+                new = np.unique(grams[shared & ~known])
+                told = np.union1d(told, new) if len(told) < REMEMBERED else new
+                alone, answered = ~(shared | known), docs[shared | known]
+                yield exchange.deal(exchange.bucket_of(grams[alone], buckets), _short(grams[alone]), doc=docs[alone], kind=_ALONE)
+                yield exchange.deal(exchange.bucket_of(new, buckets), _short(new), kind=_SHARED)
+                yield exchange.deal(exchange.bucket_of(answered, buckets), None, doc=answered, kind=_ANSWER)
+
+    def answer(table: pa.Table) -> pa.Table:
+        key, _, doc = exchange.received(table, _ALONE, np.uint32)
+        order = np.sort(key.astype(np.uint64) << np.uint64(32) | np.arange(len(key), dtype=np.uint64))
+        key, doc = order >> np.uint64(32), doc[(order & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+        shared = exchange.contains(np.unique(exchange.received(table, _SHARED, np.uint32)[0]), key)
+        again = np.flatnonzero(key[1:] == key[:-1])
+        shared[again] = shared[again + 1] = True
+        doc = np.sort(doc[shared])
+        found = pa.Table.from_batches([exchange.deal(exchange.bucket_of(doc, buckets), None, doc=doc, kind=_ANSWER)])
+        return pa.concat_tables([found, table.filter(pc.equal(table["kind"], _ANSWER)).cast(found.schema)])
+
+    def count(table: pa.Table) -> pa.Table:
+        doc, n_shared = np.unique(exchange.received(table, _ANSWER)[2], return_counts=True)
+        return pa.table({"doc": doc, "n_shared": n_shared})
+
+    answers = documents.mapInArrow(offer, exchange.PACKED).groupBy("bucket").applyInArrow(answer, exchange.PACKED)
+    return answers.groupBy("bucket").applyInArrow(count, "doc long, n_shared long")
+
+
 def _meetings(key: np.ndarray, node: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of a block's smallest node and each other node, for all blocks of all lists."""
     order = np.lexsort((node, size, key))
@@ -241,8 +301,14 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
         return pa.table({"node": nodes, "component": nodes[similar_groups(sets, percent)]})
 
     described = source.mapInArrow(describe, "doc_id long, n_shingles long, node long").checkpoint()
-    sets = described.filter(F.col("n_shingles") > 0).groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    meetings = source.mapInArrow(index, exchange.PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long")
+    sets = described.filter(F.col("n_shingles") > 0).groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+    )
+    shared = _shared_elements(source, words, buckets)
+    likely = sets.join(shared, F.col("first_id") == F.col("doc")).filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
+    sets = sets.drop("n_shingles")
+    candidates = source.join(likely.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    meetings = candidates.mapInArrow(index, exchange.PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long")
     clusters = connected_components(meetings)
     members = clusters.join(sets, "node").select("node", F.col("component").alias("cluster"), F.col("first_id").alias("doc_id"))
     # One text for each set; a repeated id may bring others, which the set's number tells apart.

@@ -63,18 +63,19 @@ def similar_texts():
     return texts + [prose(rng, 40) + f" {passage} " + prose(rng, 9) for _ in range(12)] + ODD
 
 
-def test_near_duplicates_match_brute_force(spark, similar_texts):
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
+def test_near_duplicates_match_brute_force(spark, similar_texts, words, percent):
     sets = []
     for text in similar_texts:
         own = words_of(text)
-        sets.append({tuple(own[i : i + 3]) for i in range(max(1, len(own) - 2))} if own else set())
+        sets.append({tuple(own[i : i + words]) for i in range(max(1, len(own) - words + 1))} if own else set())
     group = list(range(len(sets)))
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
-            if x and y and 100 * len(x & y) >= 90 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    found = near_duplicates.find_near_duplicates(documents(spark, similar_texts), words=3, percent=90).collect()
+    found = near_duplicates.find_near_duplicates(documents(spark, similar_texts), words, percent).collect()
     assert {tuple(r) for r in found} == {(i, len(x), group[i]) for i, x in enumerate(sets)}
 
 
