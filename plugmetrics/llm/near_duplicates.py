@@ -199,6 +199,21 @@ class _Sets:
     def codes(self, i: int) -> np.ndarray:
         return self.code[self.start[i] : self.start[i + 1]]
 
+    def index(self, rows: np.ndarray) -> np.ndarray:
+        """List the rows that have each code; returns how many these are."""
+        codes = np.concatenate([self.codes(i) for i in rows])
+        self.listed = np.repeat(rows, self.size[rows])[np.argsort(codes, kind="stable")]
+        counts = np.bincount(codes, minlength=len(self.mark))
+        self.list_start = np.append(0, np.cumsum(counts))
+        return counts
+
+    def overlaps_of(self, i: int) -> np.ndarray:
+        """How many codes of row ``i`` every indexed row has; only the lists of these codes are read."""
+        first, end = self.list_start[self.codes(i)], self.list_start[self.codes(i) + 1]
+        last = np.cumsum(end - first)
+        at = np.repeat(end - last, end - first) + np.arange(last[-1])
+        return np.bincount(self.listed[at], minlength=len(self.size))
+
     def overlaps(self, marked: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How many of the marked codes each of the rows has."""
         self.mark[marked] = True
@@ -218,14 +233,16 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         merged = np.unique(np.append(label[others], label[i]))
         label[np.isin(label, merged)] = merged[0]
 
-    todo = np.arange(len(sets))
+    todo, indexed, central = np.arange(len(sets)), 2 * len(sets), np.zeros(len(sets), np.int64)
     while len(todo) > 1:
+        if 2 * len(todo) <= indexed:  # the lists shrink with the sets that are left
+            indexed = len(todo)
+            usual = np.flatnonzero(own.index(todo) * 2 > len(todo))
+            central[todo] = 2 * own.overlaps(usual, todo) - own.size[todo]
         # The set nearest to what most sets have answers first.
-        counts = np.bincount(np.concatenate([own.codes(i) for i in todo]), minlength=len(own.mark))
-        usual = np.flatnonzero(counts * 2 > len(todo))
-        first = todo[np.argmax(2 * own.overlaps(usual, todo) - own.size[todo])]
+        first = todo[np.argmax(central[todo])]
         todo = todo[todo != first]
-        common = own.overlaps(own.codes(first), todo)
+        common = own.overlaps_of(first)[todo]
         union = own.size[todo] + own.size[first] - common
         linked = common * 100 >= union * percent
         join(first, todo[linked])
@@ -293,12 +310,16 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
             for first, end, data, borders in text_blocks(batch["text"]):
                 grams, starts = shingle_sets(data, borders, words)
                 sets = [grams[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                yield pa.record_batch([batch["cluster"][first:end], batch["node"][first:end], pa.array(sets, pa.binary())], names=["cluster", "node", "grams"])
+                told = [batch[name][first:end] for name in ("cluster", "node", "doc_id")]
+                found = pa.record_batch([*told, pa.array(sets, pa.binary())], names=["cluster", "node", "first_id", "grams"])
+                yield found.filter(pa.array(_identity(grams, starts).view(np.int64) == told[1].to_numpy()))
 
     def link(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
         sets = [np.frombuffer(own, np.uint64) for own in table["grams"].to_pylist()]
-        return pa.table({"node": nodes, "component": nodes[similar_groups(sets, percent)]})
+        label, first_id = similar_groups(sets, percent), table["first_id"].to_numpy()
+        smallest = np.full(len(sets), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, label, first_id)  # all sets of a component are here
+        return pa.table({"node": table["node"], "component_id": smallest[label]})
 
     described = source.mapInArrow(describe, "doc_id long, n_shingles long, node long").checkpoint()
     sets = described.filter(F.col("n_shingles") > 0).groupBy("node").agg(
@@ -312,11 +333,9 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     clusters = connected_components(meetings)
     members = clusters.join(sets, "node").select("node", F.col("component").alias("cluster"), F.col("first_id").alias("doc_id"))
     # One text for each set; a repeated id may bring others, which the set's number tells apart.
-    texts = source.join(members, "doc_id").mapInArrow(contents, "cluster long, node long, grams binary").dropDuplicates(["node"])
-    linked = texts.groupBy("cluster").applyInArrow(link, "node long, component long").join(sets, "node")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_node = sets.join(linked.select("node", "component"), "node", "left").join(smallest, "component", "left")
-    by_node = by_node.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    texts = source.join(members, "doc_id").mapInArrow(contents, "cluster long, node long, first_id long, grams binary").dropDuplicates(["node"])
+    linked = texts.groupBy("cluster").applyInArrow(link, "node long, component_id long")
+    by_node = sets.join(linked, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
     return described.join(by_node, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
