@@ -79,6 +79,24 @@ def test_near_duplicates_match_brute_force(spark, similar_texts, words, percent)
     assert {tuple(r) for r in found} == {(i, len(x), group[i]) for i, x in enumerate(sets)}
 
 
+def test_near_duplicates_do_not_depend_on_row_order(spark, similar_texts):
+    rows = documents(spark, similar_texts)
+    results = [
+        {tuple(row) for row in near_duplicates.find_near_duplicates(rows.repartition(parts).orderBy(order), 3, 90).collect()}
+        for parts, order in ((3, "text"), (7, "doc_id"))
+    ]
+    assert results[0] == results[1]
+
+
+def test_near_duplicates_keep_texts_of_one_id_apart(spark, similar_texts):
+    long_text = similar_texts[0]
+    other = prose(random.Random(8), 100)
+    checkpoint_root(spark)
+    rows = spark.createDataFrame([(5, long_text), (5, other), (2, long_text + " end"), (7, other + " end")], "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(rows, 3, 90).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(2, 2), (5, 2), (5, 5), (7, 5)]
+
+
 def test_repeated_text_matches_brute_force(spark, similar_texts):
     first: dict[bytes, int] = {}
     expected = set()
