@@ -175,12 +175,12 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     return points.withColumn("cluster", cluster.cast("int")).withColumn("sq", best)
 
 
-def plug_profile_clusters(readings: DataFrame, k: int = 4, max_iter: int = 100) -> DataFrame:
+def plug_profile_clusters(readings: DataFrame, k: int = 4) -> DataFrame:
     """Group meters into ``k`` usage profiles with k-means (Lloyd's algorithm).
 
     Profiles are four slot shares per meter. Centres start at mutually distant
     profiles (farthest-point seeding) and move to their members' means until
-    they stop moving; a centre that loses all members is reseeded at the
+    no meter changes its cluster; a centre that loses all members is reseeded at the
     profile farthest from its centre. Each step is one aggregate over the
     checkpointed profile table; the k centres are passed back into the next
     step's expressions as literals. Returns ``(house_id, plug_id, cluster,
@@ -200,9 +200,11 @@ def plug_profile_clusters(readings: DataFrame, k: int = 4, max_iter: int = 100)
         far = points.withColumn("d", nearest).orderBy(F.desc("d"), *PLUG_METER).select(*DIMS).first()
         centres.append(list(far))
 
-    for _ in range(max_iter):
+    seen = set()
+    while True:  # every step lowers the summed distance, so an assignment comes back only at the end
         assigned = _assign(points, centres)
-        means = assigned.groupBy("cluster").agg(*[F.avg(d).alias(d) for d in DIMS]).collect()
+        members = F.bit_xor(F.xxhash64(*PLUG_METER)).alias("members")
+        means = assigned.groupBy("cluster").agg(members, *[F.avg(d).alias(d) for d in DIMS]).collect()
         moved = {r["cluster"]: [r[d] for d in DIMS] for r in means}
         new = []
         for i, c in enumerate(centres):
@@ -211,10 +213,10 @@ def plug_profile_clusters(readings: DataFrame, k: int = 4, max_iter: int = 100)
             else:
                 far = assigned.orderBy(F.desc("sq"), *PLUG_METER).select(*DIMS).first()
                 new.append(list(far))
-        shift = max(abs(a - b) for c_new, c_old in zip(new, centres) for a, b in zip(c_new, c_old))
-        centres = new
-        if shift <= 1e-12:
+        centres, now = new, frozenset((r["cluster"], r["members"]) for r in means)
+        if now in seen:
             break
+        seen.add(now)
 
     return _assign(points, centres).select(*PLUG_METER, "cluster", F.sqrt("sq").alias("distance"))
 
