@@ -45,7 +45,7 @@ def shingle_sets(data: np.ndarray, borders: np.ndarray, words: int) -> tuple[np.
     grams = np.zeros(len(hashes), np.uint64)
     for k in range(words):  # short texts take what they have; later words count as nothing
         own = np.zeros(len(hashes), np.uint64)
-        own[: len(hashes) - k] = hashes[k:]
+        own[: max(0, len(hashes) - k)] = hashes[k:]
         own[place + k >= count] = 0
         grams += own * _MULTIPLIERS[k]
     kept = (place + words <= count) | (place == 0)

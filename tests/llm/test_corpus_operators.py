@@ -97,6 +97,14 @@ def test_near_duplicates_keep_texts_of_one_id_apart(spark, similar_texts):
     assert sorted((row.doc_id, row.component_id) for row in found) == [(2, 2), (5, 2), (5, 5), (7, 5)]
 
 
+def test_near_duplicates_of_a_few_words_in_all(spark):
+    found = near_duplicates.find_near_duplicates(documents(spark, ["two words", "now three words"]).repartition(2, "doc_id"), 5, 80)
+    assert sorted(tuple(row) for row in found.collect()) == [(0, 1, 0), (1, 1, 1)]
+    for text in ("two words", "now three words"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert len(near_duplicates.shingle_sets(data, np.array([0, len(data)]), 5)[0]) == 1
+
+
 def test_repeated_text_matches_brute_force(spark, similar_texts):
     first: dict[bytes, int] = {}
     expected = set()
