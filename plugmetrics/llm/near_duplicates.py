@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugmetrics.llm import exchange
@@ -268,7 +268,66 @@ def _derive(own, first, linked, others, linked_differ, others_differ, percent, l
                 join(i, hit)
 
 
-def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+#: About so many sets of a divided cluster go to each of its parts.
+_EVERYWHERE = 16
+
+
+def _unpacked(table: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(own, np.uint64) for own in table["grams"].to_pylist()]
+
+
+def _link_in_parts(texts: DataFrame, clusters: DataFrame, percent: int, task_shingles: int) -> DataFrame:
+    """``node, component_id`` for clusters that are too large for one task.
+
+    ``texts`` has ``cluster, node, first_id, grams`` and ``clusters`` the number
+    of sets and of all their shingles. The sets are dealt to parts and linked
+    there; a few go to every part, so that groups of different parts grow
+    together. Most near copies then are in one component. Only the sets outside
+    the largest one are compared with all parts, so any two sets that are not
+    linked yet meet in some task.
+    """
+
+    def groups(table: pa.Table) -> pa.Table:
+        node = table["node"].to_numpy()
+        return pa.table({"a": node, "b": node[similar_groups(_unpacked(table), percent)]})
+
+    def linked(places: Column, rows: DataFrame) -> DataFrame:
+        dealt = rows.select("cluster", "node", "grams", F.explode(places).alias("place"))
+        return dealt.groupBy("cluster", "place").applyInArrow(groups, "a long, b long").filter("a != b")
+
+    def numbers(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    def place(part: Column, chunk: Column) -> Column:
+        return F.struct(part.alias("part"), chunk.alias("chunk"))
+
+    zero = F.lit(0).cast("long")
+    parts = clusters.select("cluster", "n_sets", F.ceil(F.col("n_shingles") / task_shingles).alias("parts"))
+    texts = texts.join(F.broadcast(parts), "cluster").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    everywhere = F.pmod(F.xxhash64("node", F.lit("everywhere")), "n_sets") < _EVERYWHERE
+    own_parts = F.when(everywhere, numbers("parts")).otherwise(F.array("part"))
+    edges = linked(F.transform(own_parts, lambda part: place(part, zero)), texts).checkpoint()
+
+    # Sets without any link are components of their own.
+    component = F.coalesce("component", "node").alias("component")
+    sizes = texts.select("cluster", "node", (F.octet_length("grams") / 8).alias("size"))
+    sizes = sizes.join(connected_components(edges), "node", "left").select("cluster", "node", "size", component).checkpoint()
+    totals = sizes.groupBy("cluster", "component").agg(F.sum("size").alias("size"))
+    largest = totals.groupBy("cluster").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    outside = sizes.join(F.broadcast(largest), "cluster").filter("component != largest")
+    chunks = outside.groupBy("cluster").agg(F.ceil(F.sum("size") / task_shingles).alias("chunks"))
+    rows = texts.join(F.broadcast(chunks), "cluster").join(outside.select("node", F.lit(True).alias("outside")), "node", "left")
+    chunk = F.pmod(F.xxhash64("node", F.lit("chunk")), "chunks")
+    as_member = F.transform(numbers("chunks"), lambda other: place(F.col("part"), other))
+    as_guest = F.transform(F.array_remove(numbers("parts"), F.col("part")), lambda part: place(part, chunk))
+    edges = edges.union(linked(F.when(F.col("outside"), F.concat(as_member, as_guest)).otherwise(as_member), rows))
+
+    named = texts.select("node", "first_id").join(connected_components(edges), "node", "left").select("node", "first_id", component)
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return named.join(smallest, "component").select("node", "component_id")
+
+
+def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, task_shingles: int = 1 << 21) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents linked by similar sets of word n-grams.
 
     Two documents link when the intersection of their sets of ``words``-word
@@ -277,6 +336,7 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     smallest ``doc_id`` reachable by links. Texts that are null or without words
     have no n-grams and link with nothing. Rows with a null id keep a null
     component unless they link. Copies count as one set from the start.
+    Clusters of more than ``task_shingles`` shingles are linked in several tasks.
     Needs a checkpoint folder.
     """
     spark = documents.sparkSession
@@ -315,9 +375,8 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
                 yield found.filter(pa.array(_identity(grams, starts).view(np.int64) == told[1].to_numpy()))
 
     def link(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(own, np.uint64) for own in table["grams"].to_pylist()]
-        label, first_id = similar_groups(sets, percent), table["first_id"].to_numpy()
-        smallest = np.full(len(sets), np.iinfo(np.int64).max)
+        label, first_id = similar_groups(_unpacked(table), percent), table["first_id"].to_numpy()
+        smallest = np.full(len(label), np.iinfo(np.int64).max)
         np.minimum.at(smallest, label, first_id)  # all sets of a component are here
         return pa.table({"node": table["node"], "component_id": smallest[label]})
 
@@ -327,14 +386,21 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     )
     shared = _shared_elements(source, words, buckets)
     likely = sets.join(shared, F.col("first_id") == F.col("doc")).filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
-    sets = sets.drop("n_shingles")
     candidates = source.join(likely.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     meetings = candidates.mapInArrow(index, exchange.PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long")
     clusters = connected_components(meetings)
-    members = clusters.join(sets, "node").select("node", F.col("component").alias("cluster"), F.col("first_id").alias("doc_id"))
+    members = clusters.join(sets, "node").select("node", F.col("component").alias("cluster"), F.col("first_id").alias("doc_id"), "n_shingles")
+    large = members.groupBy("cluster").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
+    large = large.filter(F.col("n_shingles") > task_shingles).checkpoint()
     # One text for each set; a repeated id may bring others, which the set's number tells apart.
-    texts = source.join(members, "doc_id").mapInArrow(contents, "cluster long, node long, first_id long, grams binary").dropDuplicates(["node"])
-    linked = texts.groupBy("cluster").applyInArrow(link, "node long, component_id long")
+    texts = source.join(members.drop("n_shingles"), "doc_id").mapInArrow(contents, "cluster long, node long, first_id long, grams binary").dropDuplicates(["node"])
+    divided = not large.isEmpty()
+    if divided:
+        texts = texts.checkpoint()
+    whole = texts.join(F.broadcast(large), "cluster", "left_anti") if divided else texts
+    linked = whole.groupBy("cluster").applyInArrow(link, "node long, component_id long")
+    if divided:
+        linked = linked.union(_link_in_parts(texts, large, percent, task_shingles))
     by_node = sets.join(linked, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
     return described.join(by_node, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

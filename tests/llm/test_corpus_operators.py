@@ -63,8 +63,8 @@ def similar_texts():
     return texts + [prose(rng, 40) + f" {passage} " + prose(rng, 9) for _ in range(12)] + ODD
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicates_match_brute_force(spark, similar_texts, words, percent):
+@pytest.mark.parametrize(("words", "percent", "limit"), [(3, 90, {}), (5, 80, {}), (3, 90, {"task_shingles": 900})])
+def test_near_duplicates_match_brute_force(spark, similar_texts, words, percent, limit):
     sets = []
     for text in similar_texts:
         own = words_of(text)
@@ -75,7 +75,7 @@ def test_near_duplicates_match_brute_force(spark, similar_texts, words, percent)
             if x and y and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    found = near_duplicates.find_near_duplicates(documents(spark, similar_texts), words, percent).collect()
+    found = near_duplicates.find_near_duplicates(documents(spark, similar_texts), words, percent, **limit).collect()
     assert {tuple(r) for r in found} == {(i, len(x), group[i]) for i, x in enumerate(sets)}
 
 
@@ -97,6 +97,13 @@ def test_near_duplicates_keep_texts_of_one_id_apart(spark, similar_texts):
     assert sorted((row.doc_id, row.component_id) for row in found) == [(2, 2), (5, 2), (5, 5), (7, 5)]
 
 
+def test_near_duplicates_link_a_chain_across_tasks(spark):
+    own = prose(random.Random(12), 400).split()
+    texts = [" ".join(own[3 * i : 3 * i + 100]) for i in range(60)]  # each is similar to its neighbours only
+    found = near_duplicates.find_near_duplicates(documents(spark, texts), 3, 90, task_shingles=700).collect()
+    assert len(found) == 60 and {row.component_id for row in found} == {0}
+
+
 def test_near_duplicates_of_a_few_words_in_all(spark):
     found = near_duplicates.find_near_duplicates(documents(spark, ["two words", "now three words"]).repartition(2, "doc_id"), 5, 80)
     assert sorted(tuple(row) for row in found.collect()) == [(0, 1, 0), (1, 1, 1)]
