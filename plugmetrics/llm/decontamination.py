@@ -3,8 +3,9 @@
 Texts are brought to a template: numbers, units after them and names inside
 sentences become typed placeholders, everything else lower-case words. Windows
 of template words are joined by hash with those of the benchmark. Windows on one
-alignment count together, and the values behind the placeholders must map onto
-each other one to one, as they do when a question was only re-parameterised.
+alignment count together, also when words were inserted or dropped between them,
+and the values behind the placeholders must map onto each other one to one, as
+they do when a question was only re-parameterised.
 
 Everything is a DataFrame operation.
 """
@@ -13,19 +14,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NAME, NUMBER, UNIT = "\x02", "\x03", "\x04"
-#: A capitalised word after a lower-case word or a comma; sentence starts are no names.
-_NAME = r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}\p{L}*)"
+_CAPITALISED = r"\p{Lu}\p{Ll}\p{L}*+(?: \p{Lu}\p{Ll}\p{L}*+)*+"
+#: Capitalised words after a lower-case word or a comma are one name; sentence starts are none.
+_NAME = rf"(?<=[\p{{Ll}},;] )({_CAPITALISED})"
 _NUMBER = r"\d+(?:[.,:]\d+)*"
 #: Units that count only right after a number.
 _UNIT = (
     r"(?<=\d)( ?)(mm|cm|km|m|mg|kg|g|ml|l|ms|s|min|h|hours?|minutes?|seconds?|days?|weeks?|years?"
     r"|miles?|feet|inches|pounds?|dollars?|euros?|percent|%|\$|€|°C|kWh|W|V)(?![\p{L}\d])"
 )
-_WORD = r"[\x02\x04]?\p{L}+|\x04[%$€°]+C?|\d+(?:[.,:]\d+)*"
+_WORD = rf"\x02{_CAPITALISED}|" r"\x04?\p{L}+|\x04[%$€°]+C?|\d+(?:[.,:]\d+)*"
 
 
 def _marked(text: Column, name: str, unit: str) -> Column:
@@ -78,8 +80,9 @@ def find_contamination(
 
     ``documents`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``. A
     document holds an item if windows on one alignment cover ``min_share`` of
-    the item's windows and the placeholders' values are consistent. ``matched``
-    and ``share`` describe the best alignment. Texts of less than ``window``
+    the item's windows and the placeholders' values are consistent. An alignment
+    goes on after inserted or dropped words, up to half the item's length at
+    once. ``matched`` and ``share`` describe the best alignment. Texts of less than ``window``
     words, null texts and null ids take no part. The benchmark's windows go to
     all tasks if there are at most ``broadcast_windows`` of them; beyond that
     Spark chooses the join.
@@ -89,39 +92,61 @@ def find_contamination(
     wanted = _telling_windows(benchmark, window)
     if wanted.count() <= broadcast_windows:
         wanted = F.broadcast(wanted)
-    totals = _telling_windows(benchmark, window).groupBy("item_id").agg(F.count("*").alias("windows"))
-    aligned = (
+    totals = _telling_windows(benchmark, window).groupBy("item_id").agg(
+        F.count("*").alias("windows"), ((F.max("item_at") + window) / 2).alias("reach")
+    )
+    shifts = (
         documents.select(
             "doc_id", F.posexplode(_window_hashes(template(F.col("text")), window)).alias("at", "hash")
         )
         .join(wanted, "hash")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.countDistinct("item_at").alias("matched"), F.min("item_at").alias("first"), F.max("item_at").alias("last"))
+        .agg(F.collect_set("item_at").alias("items"))
         .join(totals, "item_id")
-        .withColumn("share", F.col("matched") / F.col("windows"))
-        .filter(F.col("share") >= min_share)
     ).checkpoint()
+    each = F.transform("items", lambda item_at: F.struct(item_at.alias("item_at"), (item_at + F.col("shift")).alias("at")))
+    columns = ["doc_id", "item_id", "windows", "places"]
+    aligned = shifts.withColumn("places", each).select(*columns).union(_joined_shifts(shifts).select(*columns))
+    aligned = aligned.withColumn("matched", F.size("places")).withColumn("share", F.col("matched") / F.col("windows"))
     return (
-        aligned.join(_inconsistent(aligned, documents, benchmark, window), ["doc_id", "item_id", "shift"], "left_anti")
+        _with_words(aligned.filter(F.col("share") >= min_share), documents, benchmark)
+        .filter(_consistent(window))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("matched").alias("matched"), F.max("share").alias("share"))
+        .agg(F.max("matched").cast("long").alias("matched"), F.max("share").alias("share"))
     )
 
 
-def _inconsistent(aligned: DataFrame, documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Alignments in which one value stands for two, or two for one."""
-    with_slots = benchmark.select("item_id", F.posexplode(marked_words(F.col("text"))).alias("slot", "value")).filter(
-        F.substring("value", 1, 1).isin(NAME, UNIT) | F.substring("value", 1, 1).between("0", "9")
-    )
-    slots = aligned.join(with_slots, "item_id").filter(F.col("slot").between(F.col("first"), F.col("last") + (window - 1)))
-    # Only documents with a match and a placeholder in it are read again.
-    texts = documents.join(slots.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", marked_words(F.col("text")).alias("words")
-    )
-    paired = slots.join(texts, "doc_id").select(
-        "doc_id", "item_id", "shift", F.lower("value").alias("value"), F.lower(F.get("words", F.col("slot") + F.col("shift"))).alias("other")
+def _joined_shifts(shifts: DataFrame) -> DataFrame:
+    """Neighbouring shifts of an item as one alignment; each item window takes the shift with most windows."""
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    starts = F.coalesce(F.col("shift") - F.lag("shift").over(in_order) > F.col("reach"), F.lit(False))
+    passages = shifts.withColumn("starts", starts.cast("int")).withColumn("passage", F.sum("starts").over(in_order))
+    keys = ["doc_id", "item_id", "windows", "passage"]
+    best = (
+        passages.select(*keys, "shift", F.size("items").alias("n"), F.explode("items").alias("item_at"))
+        .groupBy(*keys, "item_at")
+        .agg((F.max(F.struct("n", "shift"))["shift"] + F.col("item_at")).alias("at"))
     )
-    keys = ["doc_id", "item_id", "shift"]
-    one_way = paired.groupBy(*keys, "value").agg(F.count_distinct("other").alias("n"))
-    other_way = paired.groupBy(*keys, "other").agg(F.count_distinct("value").alias("n"))
-    return one_way.select(*keys, "n").union(other_way.select(*keys, "n")).filter("n > 1").select(*keys).distinct()
+    return best.groupBy(*keys).agg(F.collect_list(F.struct("item_at", "at")).alias("places"))
+
+
+def _with_words(aligned: DataFrame, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Alignments with the words of document and item; only documents with a match are read again."""
+    words = F.transform(marked_words(F.col("text")), F.lower)
+    aligned = aligned.checkpoint()
+    texts = documents.join(aligned.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words.alias("words"))
+    return aligned.join(benchmark.select("item_id", words.alias("item_words")), "item_id").join(texts, "doc_id")
+
+
+def _consistent(window: int) -> Column:
+    """Whether no value stands for two others and no two for one."""
+
+    def pairs(place: Column) -> Column:
+        own, other = (F.slice(name, place[at] + 1, window) for name, at in (("item_words", "item_at"), ("words", "at")))
+        return F.zip_with(own, other, lambda value, new: F.struct(value.alias("value"), new.alias("new")))
+
+    def one_to_one(found: Column) -> Column:
+        values, new = (F.size(F.array_distinct(found[side])) for side in ("value", "new"))
+        return (values == F.size(found)) & (new == F.size(found))
+
+    return _let(F.array_distinct(F.flatten(F.transform("places", pairs))), one_to_one)

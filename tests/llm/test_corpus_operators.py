@@ -214,6 +214,17 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     assert decontamination.find_contamination(documents(spark, texts).limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_with_longer_names_and_inserted_words(spark):
+    words = prose(random.Random(15), 30).split()
+    words[9], words[20] = "Anna", "Berta"
+    longer = " ".join(words).replace("Anna", "Carla Maria Stone").replace("Berta", "Dora Miller")
+    inserted = " ".join(word + " really" * (i in (9, 18)) for i, word in enumerate(words))
+    twice = f"{inserted.replace('Anna', 'Emil')} {inserted.replace('Anna', 'Fritz')}"
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_contamination(documents(spark, [longer, inserted, twice, prose(random.Random(2), 300)]), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 7), (1, 7), (2, 7)}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     texts, labels = [], []
