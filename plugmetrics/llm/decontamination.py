@@ -4,8 +4,8 @@ Texts are brought to a template: numbers, units after them and names inside
 sentences become typed placeholders, everything else lower-case words. Windows
 of template words are joined by hash with those of the benchmark. Windows on one
 alignment count together, also when words were inserted or dropped between them,
-and the values behind the placeholders must map onto each other one to one, as
-they do when a question was only re-parameterised.
+and enough of them must hold the original values, or each value must have been
+replaced by the same one throughout, as when a question was re-parameterised.
 
 Everything is a DataFrame operation.
 """
@@ -80,7 +80,8 @@ def find_contamination(
 
     ``documents`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``. A
     document holds an item if windows on one alignment cover ``min_share`` of
-    the item's windows and the placeholders' values are consistent. An alignment
+    the item's windows, and as many have the item's own values or every value
+    has one replacement. An alignment
     goes on after inserted or dropped words, up to half the item's length at
     once. ``matched`` and ``share`` describe the best alignment. Texts of less than ``window``
     words, null texts and null ids take no part. The benchmark's windows go to
@@ -110,7 +111,7 @@ def find_contamination(
     aligned = aligned.withColumn("matched", F.size("places")).withColumn("share", F.col("matched") / F.col("windows"))
     return (
         _with_words(aligned.filter(F.col("share") >= min_share), documents, benchmark)
-        .filter(_consistent(window))
+        .filter((_unchanged(window) / F.col("windows") >= min_share) | _consistent(window))
         .groupBy("doc_id", "item_id")
         .agg(F.max("matched").cast("long").alias("matched"), F.max("share").alias("share"))
     )
@@ -138,15 +139,26 @@ def _with_words(aligned: DataFrame, documents: DataFrame, benchmark: DataFrame)
     return aligned.join(benchmark.select("item_id", words.alias("item_words")), "item_id").join(texts, "doc_id")
 
 
+def _both(place: Column, window: int) -> tuple[Column, Column]:
+    """The words of a window in the item and in the document."""
+    return F.slice("item_words", place["item_at"] + 1, window), F.slice("words", place["at"] + 1, window)
+
+
+def _unchanged(window: int) -> Column:
+    """How many windows match with the item's own values."""
+
+    def same(place: Column) -> Column:
+        own, other = _both(place, window)
+        return own == other
+
+    return F.size(F.filter("places", same))
+
+
 def _consistent(window: int) -> Column:
-    """Whether no value stands for two others and no two for one."""
+    """Whether every value has one replacement; two may have the same one by chance."""
 
     def pairs(place: Column) -> Column:
-        own, other = (F.slice(name, place[at] + 1, window) for name, at in (("item_words", "item_at"), ("words", "at")))
-        return F.zip_with(own, other, lambda value, new: F.struct(value.alias("value"), new.alias("new")))
-
-    def one_to_one(found: Column) -> Column:
-        values, new = (F.size(F.array_distinct(found[side])) for side in ("value", "new"))
-        return (values == F.size(found)) & (new == F.size(found))
+        return F.zip_with(*_both(place, window), lambda value, new: F.struct(value.alias("value"), new.alias("new")))
 
-    return _let(F.array_distinct(F.flatten(F.transform("places", pairs))), one_to_one)
+    found = F.array_distinct(F.flatten(F.transform("places", pairs)))
+    return _let(found, lambda own: F.size(F.array_distinct(own["value"])) == F.size(own))

@@ -225,6 +225,15 @@ def test_benchmark_items_are_found_with_longer_names_and_inserted_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 7), (1, 7), (2, 7)}
 
 
+def test_benchmark_items_are_found_with_a_changed_or_repeated_value(spark):
+    item = f"in the shop he buys 2 pens and 2 books for 5 friends {prose(random.Random(16), 12)}"
+    changed = item.replace("2 books", "3 books")
+    repeated = item.replace("2", "4").replace("5", "4")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_contamination(documents(spark, [changed, repeated]), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 7), (1, 7)}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     texts, labels = [], []
