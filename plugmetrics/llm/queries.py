@@ -5,12 +5,13 @@ Every function takes the session and the folder of the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugmetrics.llm import (
     bpe,
     decontamination,
+    filter_audit,
     language_id,
     language_model,
     near_duplicates,
@@ -18,6 +19,7 @@ from plugmetrics.llm import (
     packing,
     quality,
     repeated_text,
+    secrets,
     token_counts,
     toxicity,
 )
@@ -119,3 +121,29 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing 50-byte strings of earlier documents does to every document."""
     found = repeated_text.remove_repeats(_table(spark, data_dir, "documents"), threshold=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def filter_overlap_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def secrets_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets every document holds, and where; ``base_sha256`` leaves out those found by guess cost."""
+    documents = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(documents, secrets.common_words(documents))
+    patterns = F.filter("secrets", lambda span: span["kind"] != "guess")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in ("assign", "access", "hex")),
+        F.sha2(listed(patterns), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("guess"),
+    )
