@@ -1,11 +1,11 @@
 """Merging batches of readings into a stored table of plug cells.
 
-The stored table holds, per cell, the packed ``(ts, id)`` keys and values of
-its first and last readings. Merging a batch computes the batch's own cell
-bounds and combines them with the stored rows of the days it touches by taking
-the smaller first key and the larger last key. Because min and max are
-idempotent and commutative, applying a batch twice changes nothing and any
-split or order of batches gives the same table.
+A batch adds the packed ``(ts, id)`` keys and values of its own first and last readings
+in every cell it touches, as one change of the table; nothing stored is read or
+rewritten. Readers take the smallest first key and the largest last key of each cell.
+Because min and max are idempotent and commutative, applying a batch twice changes
+nothing and any split or order of batches gives the same table. A stop midway leaves
+the table as it was before the batch.
 """
 
 from __future__ import annotations
@@ -15,36 +15,33 @@ from pyspark.sql import functions as F
 
 from plugmetrics.functions.values import order_key_ts
 from plugmetrics.operators.cells import cell_bounds
-from plugmetrics.streaming.tables import read_table, replace_partitions, touched_days
-from plugmetrics.session import checkpoint_root
+from plugmetrics.sources.changes import ChangeTable
+from plugmetrics.streaming.tables import COMPACT_AFTER
 
 CELL_KEYS = ("house_id", "plug_id", "day", "slot")
 BOUND_COLUMNS = CELL_KEYS + ("first_key", "first_value", "last_key", "last_value")
 
 
+def _merged(bounds: DataFrame) -> DataFrame:
+    return bounds.groupBy(*CELL_KEYS).agg(
+        F.min("first_key").alias("first_key"),
+        F.min_by("first_value", "first_key").alias("first_value"),
+        F.max("last_key").alias("last_key"),
+        F.max_by("last_value", "last_key").alias("last_value"),
+    )
+
+
 def merge_cell_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert the cells touched by a batch of readings into ``table_path``."""
-    checkpoint_root(spark)
-    bounds = cell_bounds(batch).select(*BOUND_COLUMNS).persist()
-    days = touched_days(bounds)
-    if days:
-        stored = read_table(spark, table_path)
-        rows = bounds
-        if stored is not None:
-            rows = stored.filter(F.col("day").isin(days)).select(*BOUND_COLUMNS).unionByName(bounds)
-        merged = rows.groupBy(*CELL_KEYS).agg(
-            F.min("first_key").alias("first_key"),
-            F.min_by("first_value", "first_key").alias("first_value"),
-            F.max("last_key").alias("last_key"),
-            F.max_by("last_value", "last_key").alias("last_value"),
-        )
-        replace_partitions(merged.checkpoint(), table_path)
-    bounds.unpersist()
+    table = ChangeTable(spark, table_path, partition_by="day")
+    table.append(cell_bounds(batch).select(*BOUND_COLUMNS))
+    if table.changes() > COMPACT_AFTER:
+        table.append(_merged(table.read()), replaces=True)
 
 
 def read_cell_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Stored cells with first/last seconds and values and their energy."""
-    return spark.read.parquet(table_path).select(
+    return _merged(ChangeTable(spark, table_path, partition_by="day").read()).select(
         *CELL_KEYS,
         order_key_ts("first_key").alias("first_ts"),
         "first_value",

@@ -5,10 +5,10 @@ stateful streaming aggregate keeps, per key, the exact running result (a
 house's total at one second, or a cell's first and last reading) in the
 checkpointed state store; nothing is dropped as late, so the final result does
 not depend on how the readings were split into batches. Each micro-batch hands
-the keys it changed to ``foreachBatch``, which upserts them into a
-day-partitioned Parquet table and rebuilds the small result tables from it.
-Upserts replace rows by key, so a micro-batch replayed after a restart writes
-the same rows again and nothing twice.
+the keys it changed to ``foreachBatch``, which adds them to a day-partitioned
+Parquet table as one change and replaces the small result tables. A change counts
+only when it is complete, and once, so a stop at any point followed by a restart
+gives the same final result.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from plugmetrics.operators.load import THRESHOLD, load_readings
 from plugmetrics.operators.sequence import time_bucket
 from plugmetrics.operators.tariff import rank_by_gap
 from plugmetrics.schema import ALL_FILES, PLUG_METER, READINGS_SCHEMA
-from plugmetrics.streaming.tables import read_table, replace_partitions, state_partitions, upsert
+from plugmetrics.sources.changes import ChangeTable
+from plugmetrics.streaming.tables import latest_in, state_partitions, touched, upsert
 
 CELL_KEYS = ("house_id", "plug_id", "day", "slot")
 
@@ -49,6 +50,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, partitions: int | None = N
     query.awaitTermination()
 
 
+def _replace(spark: SparkSession, path: str, rows: DataFrame, batch_id: int) -> None:
+    """Switch a small result table to ``rows`` in one step."""
+    ChangeTable(spark, path).append(rows, name=f"batch {batch_id}", replaces=True)
+
+
 def stream_peak_load(
     spark: SparkSession,
     source_dir: str,
@@ -62,14 +68,14 @@ def stream_peak_load(
     """Keep ``out_dir/peak_load_houses`` current while readings stream in.
 
     The state holds each house's running total per second. Changed totals are
-    upserted into ``out_dir/house_load``, partitioned into spans of
-    ``partition_seconds`` (a day by default; an hour suits frequent small
-    micro-batches of recent readings, since a late reading then rewrites one
-    hour of totals). The per-house maxima of the touched spans are replaced in
-    ``out_dir/span_peaks``, and the result table is rebuilt from those small
-    maxima. ``partitions`` sets the number of state partitions of a new
-    checkpoint (default: the session's shuffle partitions).
+    added to ``out_dir/house_load``, partitioned into spans of ``partition_seconds``
+    (a day by default; an hour suits frequent small micro-batches of recent readings).
+    The per-house maxima of the touched spans go to ``out_dir/span_peaks``, and the
+    result table is replaced from those small maxima. ``partitions`` sets the number of
+    state partitions of a new checkpoint (default: the session's shuffle partitions).
     """
+    loads = ChangeTable(spark, f"{out_dir}/house_load", partition_by="span")
+    span_peaks = ChangeTable(spark, f"{out_dir}/span_peaks")
     totals = (
         load_readings(reading_stream(spark, source_dir, files_per_batch))
         .groupBy("house_id", "ts")
@@ -78,20 +84,15 @@ def stream_peak_load(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("span", time_bucket("ts", partition_seconds)).persist()
-        spans = upsert(spark, rows, f"{out_dir}/house_load", ("house_id", "ts", "span"), partition_col="span")
+        spans = touched(rows, "span")
+        if spans:
+            upsert(loads, rows, ("house_id", "ts", "span"), batch_id)
+            current = latest_in(loads, ("house_id", "ts", "span"), spans)
+            span_max = current.groupBy("house_id", "span").agg(F.max("total_load").alias("max_load"))
+            upsert(span_peaks, span_max, ("house_id", "span"), batch_id)
+            peaks = span_peaks.latest(("house_id", "span")).groupBy("house_id").agg(F.max("max_load").alias("max_load"))
+            _replace(spark, f"{out_dir}/peak_load_houses", peaks.filter(F.col("max_load") >= F.lit(threshold)), batch_id)
         rows.unpersist()
-        if not spans:
-            return
-        touched = spark.read.parquet(f"{out_dir}/house_load").filter(F.col("span").isin(spans))
-        span_max = touched.groupBy("house_id", "span").agg(F.max("total_load").alias("max_load"))
-        replace_partitions(span_max.checkpoint(), f"{out_dir}/span_peaks", partition_col="span")
-        peaks = (
-            spark.read.parquet(f"{out_dir}/span_peaks")
-            .groupBy("house_id")
-            .agg(F.max("max_load").alias("max_load"))
-            .filter(F.col("max_load") >= F.lit(threshold))
-        )
-        peaks.write.mode("overwrite").parquet(f"{out_dir}/peak_load_houses")
 
     _run(totals, handle, checkpoint, partitions)
 
@@ -146,24 +147,25 @@ def stream_cells(
     last reading changes that cell, its house-day energy and the statistics.
     """
     state = cell_state(reading_stream(spark, source_dir, files_per_batch))
+    cells = ChangeTable(spark, f"{out_dir}/cells", partition_by="day")
+    house_energy = ChangeTable(spark, f"{out_dir}/house_slot_energy")
+    tariff_daily = ChangeTable(spark, f"{out_dir}/tariff_daily")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        days = upsert(spark, batch, f"{out_dir}/cells", CELL_KEYS)
+        days = touched(batch)
+        if days:
+            upsert(cells, batch, CELL_KEYS, batch_id)
+            current = cells_from_state(latest_in(cells, CELL_KEYS, days))
+            if slot_stats:
+                keys = ("house_id", "day", "slot")
+                upsert(house_energy, house_slot_energy_from_cells(current), keys, batch_id)
+                _replace(spark, f"{out_dir}/slot_energy_stats", slot_stats_from_daily(house_energy.latest(keys)), batch_id)
+            if tariff_gaps:
+                keys = (*PLUG_METER, "day")
+                upsert(tariff_daily, tariff_sums(current), keys, batch_id)
+                _replace(spark, f"{out_dir}/tariff_gap", gaps_from_sums(tariff_daily.latest(keys)), batch_id)
         batch.unpersist()
-        if not days:
-            return
-        if slot_stats:
-            touched = cells_from_state(spark.read.parquet(f"{out_dir}/cells").filter(F.col("day").isin(days)))
-            replace_partitions(house_slot_energy_from_cells(touched).checkpoint(), f"{out_dir}/house_slot_energy")
-            daily = spark.read.parquet(f"{out_dir}/house_slot_energy")
-            slot_stats_from_daily(daily).write.mode("overwrite").parquet(f"{out_dir}/slot_energy_stats")
-        if tariff_gaps:
-            touched = cells_from_state(spark.read.parquet(f"{out_dir}/cells").filter(F.col("day").isin(days)))
-            replace_partitions(tariff_sums(touched).checkpoint(), f"{out_dir}/tariff_daily")
-            gaps_from_sums(spark.read.parquet(f"{out_dir}/tariff_daily")).write.mode("overwrite").parquet(
-                f"{out_dir}/tariff_gap"
-            )
 
     _run(state, handle, checkpoint, partitions)
 
@@ -192,22 +194,19 @@ def gaps_from_sums(sums: DataFrame) -> DataFrame:
 
 def read_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed cell table with energy, reading count and tariff class."""
-    return cells_from_state(spark.read.parquet(f"{out_dir}/cells"))
+    return cells_from_state(ChangeTable(spark, f"{out_dir}/cells", partition_by="day").latest(CELL_KEYS))
 
 
 def read_slot_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/slot_energy_stats").select(
-        "house_id", "slot", "mean_energy", "stddev_energy"
-    )
+    return ChangeTable(spark, f"{out_dir}/slot_energy_stats").read().select("house_id", "slot", "mean_energy", "stddev_energy")
 
 
 def read_gap_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
-    return rank_by_gap(spark.read.parquet(f"{out_dir}/tariff_gap"))
+    return rank_by_gap(ChangeTable(spark, f"{out_dir}/tariff_gap").read().drop("change"))
 
 
 def read_peaks(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_table(spark, f"{out_dir}/peak_load_houses")
-    return table.select("house_id", "max_load")
+    return ChangeTable(spark, f"{out_dir}/peak_load_houses").read().select("house_id", "max_load")
 
 
 def stream_dedupe_readings(

@@ -1,65 +1,39 @@
-"""Keyed upserts into day-partitioned Parquet tables.
+"""Keyed results of streaming jobs, stored as changes.
 
-Streaming jobs keep their results in plain Parquet tables partitioned by
-``day``. An upsert rewrites only the day partitions that the new rows touch
-(dynamic partition overwrite): the stored rows of those days whose key is not
-among the new rows are kept, the new rows replace the rest. The merged rows are
-checkpointed before the write, so the write never reads the files it replaces.
-Replaying the same upsert leaves the table unchanged.
+Each micro-batch adds the rows of the keys it changed as one change of a table
+(:mod:`plugmetrics.sources.changes`); the newest row of a key counts. Nothing stored is
+rewritten, a batch that stops midway leaves the table as it was, and a batch repeated
+after a restart is recognised by its number. Once many changes have come together, the
+newest rows are written as one.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.session import checkpoint_root
+from plugmetrics.sources.changes import ChangeTable
 
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+#: Changes that readers put together before they are written as one.
+COMPACT_AFTER = 50
 
 
-def touched_days(rows: DataFrame, partition_col: str = "day") -> list[int]:
+def touched(rows: DataFrame, partition_col: str = "day") -> list[int]:
     """Distinct partition values (days or hours) of a batch; bounded by the time span of the batch."""
     return [r[0] for r in rows.select(partition_col).distinct().collect()]
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_col: str = "day") -> None:
-    """Write ``rows`` into ``path``, replacing exactly the partitions they contain."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def upsert(table: ChangeTable, rows: DataFrame, keys, batch_id: int) -> None:
+    """Insert or replace ``rows`` by ``keys``, once for each ``batch_id``."""
+    if table.append(rows, name=f"batch {batch_id}") and table.changes() > COMPACT_AFTER:
+        table.compact(keys)
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys, partition_col: str = "day") -> list[int]:
-    """Insert or replace ``updates`` by ``keys`` in the table at ``path``.
-
-    Returns the partition values that were rewritten.
-    """
-    checkpoint_root(spark)
-    days = touched_days(updates, partition_col)
-    if not days:
-        return days
-    stored = read_table(spark, path)
-    merged = updates
-    if stored is not None:
-        kept = stored.filter(F.col(partition_col).isin(days)).join(
-            updates.select(*keys), list(keys), "left_anti"
-        )
-        merged = kept.unionByName(updates.select(*stored.columns))
-    replace_partitions(merged.checkpoint(), path, partition_col)
-    return days
+def latest_in(table: ChangeTable, keys, partitions: list[int]) -> DataFrame:
+    """The table's current rows in some of its partitions."""
+    return table.latest(keys, table.read().filter(F.col(table.partition_by).isin(partitions)))
 
 
 @contextmanager
