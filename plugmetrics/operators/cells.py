@@ -7,7 +7,7 @@ negative energy, which is kept. Use between one cell's last reading and the
 next cell's first reading is not counted.
 
 All first/last values come out of one hash aggregate per cell, keyed by an
-``(ts, id)`` order key packed into a long, so the readings are shuffled once
+``(ts, id)`` order key packed into one decimal, so the readings are shuffled once
 and combined map-side first.
 """
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.operators import analytics, cells, energy, load, quality, sequence, tariff
+from plugmetrics.operators import alignment, analytics, cells, energy, intervals, load, quality, sequence, tariff
 from plugmetrics.plans import export
 from plugmetrics.plans.report import report_results
 from plugmetrics.schema import GAP_RESULT, MEAN_RESULT, PEAK_RESULT, READING_COLUMNS, STDDEV_RESULT
@@ -286,10 +286,43 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which a plug was on: runs of readings above ``on_watts``, each"""
+    """Periods in which a plug was on: runs of readings above ten watts without a longer pause."""
     return sequence.load_sessions(read_readings(spark, data_dir))
 
 
+def aligned_house_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combined load of each house, taking readings up to two seconds apart as one instant."""
+    return alignment.aligned_house_load(read_readings(spark, data_dir))
+
+
+# The time between readings.
+
+
+def hourly_meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy of every meter in each clock hour, with counter steps spread over the time they took."""
+    return intervals.hourly_meter_energy(read_readings(spark, data_dir))
+
+
+def house_baseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest load each house sustained for an hour each night."""
+    return intervals.house_baseload(read_readings(spark, data_dir))
+
+
+def plug_standby_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy each meter used per day while its load stayed at or below five watts."""
+    return intervals.plug_standby_energy(read_readings(spark, data_dir))
+
+
+def meter_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter energy of every meter against the energy its load readings imply."""
+    return intervals.meter_cross_check(read_readings(spark, data_dir))
+
+
+def house_load_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house's load two hours ahead, from its present load and the usual one at that hour."""
+    return intervals.house_load_prediction(read_readings(spark, data_dir))
+
+
 # Analytics.
 
 
@@ -362,6 +395,14 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.late_lines(read_raw_lines(spark, data_dir))
 
 
+def land_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of every file's latest delivery, from a stored table that corrected copies keep current."""
+    table = work_path(spark, "corrected-readings")
+    landing.land_corrections(read_raw_lines(spark, data_dir), table)
+    readings, _ = landing.read_corrected(spark, table)
+    return readings
+
+
 # Result exports.
 
 
