@@ -46,6 +46,11 @@ def deal(buckets: np.ndarray, key: np.ndarray | None, other: np.ndarray | None =
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA, strict=True)], schema=_SCHEMA)
 
 
+def table(dealt: list[pa.RecordBatch]) -> pa.Table:
+    """Packed rows of several calls of :func:`deal` as one table."""
+    return pa.Table.from_batches(dealt, schema=_SCHEMA)
+
+
 def _differences(values: np.ndarray) -> bytes:
     """Differences of integers, led by a byte that tells their width."""
     steps = np.diff(values.astype(np.int64, copy=False), prepend=np.int64(0))

@@ -34,6 +34,8 @@ from plugmetrics.llm.arrays import SubstringHashes, mix, text_blocks
 
 #: Length of the strings that represent windows.
 PREFIX = 20
+#: Bytes of text handled at once, unless one document is longer.
+BLOCK_BYTES = 2 << 20
 REPEATED, OPEN, WINDOW = 1, 2, 3
 RESULT = "doc_id long, text string, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 _NO_ID = np.iinfo(np.int64).max
@@ -85,12 +87,22 @@ def _own_key(key: np.ndarray, doc: np.ndarray, kind: int) -> np.ndarray:
     return mix(key ^ mix(doc.astype(np.uint64) * np.uint64(4) + np.uint64(kind)))
 
 
-def _group(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The documents of a bucket as one byte array."""
-    unpack = zstandard.ZstdDecompressor()
-    texts = [unpack.decompress(text) for text in table["text"].to_pylist()]
-    borders = np.append(0, np.cumsum([len(text) for text in texts], dtype=np.int64))
-    return table["doc"].to_numpy(), np.frombuffer(b"".join(texts), np.uint8), borders
+def _blocks(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The documents of a bucket, a few megabytes at a time, as ids, one byte array and borders.
+
+    Runs never cross documents, so blocks can be handled one by one. Work on a block takes
+    many times its size.
+    """
+    unpack, docs = zstandard.ZstdDecompressor(), table["doc"].to_numpy()
+    texts: list[bytes] = []
+    first, size = 0, 0
+    for i, packed in enumerate(table["text"].to_pylist(), 1):
+        texts.append(unpack.decompress(packed))
+        size += len(texts[-1])
+        if size >= BLOCK_BYTES or i == len(docs):
+            borders = np.append(0, np.cumsum([len(text) for text in texts], dtype=np.int64))
+            yield docs[first:i], np.frombuffer(b"".join(texts), np.uint8), borders
+            texts, first, size = [], i, 0
 
 
 def _to_documents(keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
@@ -127,7 +139,7 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
     def representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch["doc"].to_numpy()
-            for first, end, data, borders in text_blocks(batch["text"], 4 << 20):
+            for first, end, data, borders in text_blocks(batch["text"], BLOCK_BYTES):
                 runs = _Runs(data, borders, docs[first:end], threshold)
                 yield exchange.deal(exchange.bucket_of(runs.representative, buckets), runs.representative, doc=runs.doc)
 
@@ -143,13 +155,13 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         return pa.Table.from_batches([exchange.deal(once[0].astype(np.uint32), once[1])])
 
     def runs_of(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        docs, data, borders = _group(texts)
-        runs = _Runs(data, borders, docs, threshold)
-        runs.keep(exchange.contains(np.sort(exchange.received(answers)[0]), runs.representative))
-        order = np.argsort(runs.doc, kind="stable")
-        runs.keep(order)
-        dealt = exchange.deal(exchange.bucket_of(runs.representative, buckets), runs.representative, runs.content(), runs.doc)
-        return pa.Table.from_batches([dealt])
+        shared_keys, dealt = np.sort(exchange.received(answers)[0]), []
+        for docs, data, borders in _blocks(texts):
+            runs = _Runs(data, borders, docs, threshold)
+            runs.keep(exchange.contains(shared_keys, runs.representative))
+            runs.keep(np.argsort(runs.doc, kind="stable"))
+            dealt.append(exchange.deal(exchange.bucket_of(runs.representative, buckets), runs.representative, runs.content(), runs.doc))
+        return exchange.table(dealt)
 
     def judge_runs(table: pa.Table) -> pa.Table:
         key, content, doc = exchange.received(table)
@@ -165,13 +177,15 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         return _to_documents(keys, np.concatenate([doc[repeated], doc[still_open]]), buckets)
 
     def windows_of(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        docs, data, borders = _group(texts)
         told = np.sort(exchange.received(answers)[0])
-        runs = _Runs(data, borders, docs, threshold)
-        _, key, doc = runs.windows(exchange.contains(told, _own_key(runs.content(), runs.doc, OPEN)))
-        order = np.argsort(doc, kind="stable")
-        onward = exchange.deal(np.full(len(told), exchange.bucket_of(docs[:1], buckets)[0] if len(docs) else 0), told, kind=1)
-        return pa.Table.from_batches([exchange.deal(exchange.bucket_of(key, buckets)[order], key[order], doc=doc[order]), onward])
+        here = exchange.bucket_of(texts["doc"][:1].to_numpy(), buckets)[0] if len(texts) else 0
+        dealt = [exchange.deal(np.full(len(told), here), told, kind=1)]
+        for docs, data, borders in _blocks(texts):
+            runs = _Runs(data, borders, docs, threshold)
+            _, key, doc = runs.windows(exchange.contains(told, _own_key(runs.content(), runs.doc, OPEN)))
+            order = np.argsort(doc, kind="stable")
+            dealt.append(exchange.deal(exchange.bucket_of(key, buckets)[order], key[order], doc=doc[order]))
+        return exchange.table(dealt)
 
     def judge_windows(table: pa.Table) -> pa.Table:
         key, _, doc = exchange.received(table)
@@ -184,8 +198,11 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         return pa.concat_tables([answers, onward.cast(answers.schema)])
 
     def removed(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        docs, data, borders = _group(texts)
         told = np.sort(np.concatenate([exchange.received(answers, kind)[0] for kind in (0, 1)]))
+        found = pa.concat_tables([_cut(np.zeros(0), np.zeros(0), np.zeros(1)), *(without(told, *block) for block in _blocks(texts))])
+        return found.append_column("carried", texts["carried"]) if carry else found
+
+    def without(told: np.ndarray, docs: np.ndarray, data: np.ndarray, borders: np.ndarray) -> pa.Table:
         runs = _Runs(data, borders, docs, threshold)
         content = runs.content()
         whole = exchange.contains(told, _own_key(content, runs.doc, REPEATED))
@@ -194,9 +211,7 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
         starts = np.concatenate([runs.start[whole], start])
         ends = np.concatenate([(runs.start + runs.length)[whole], start + 1]) + threshold - 1
         change = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
-        gone = np.cumsum(change)[: len(data)] > 0
-        found = _cut(docs, data, borders, gone)
-        return found.append_column("carried", texts["carried"]) if carry else found
+        return _cut(docs, data, borders, np.cumsum(change)[: len(data)] > 0)
 
     texts = source.mapInArrow(with_bucket, f"bucket int, doc long, text binary{carried_type}").groupBy("bucket")
     candidates = source.select("doc", "text").mapInArrow(representatives, exchange.PACKED).groupBy("bucket").applyInArrow(shared, exchange.PACKED)
@@ -207,7 +222,7 @@ def remove_repeats(documents: DataFrame, threshold: int = 50, carry: Sequence[st
     return texts.cogroup(answers.groupBy("bucket")).applyInArrow(removed, RESULT + carried_type)
 
 
-def _cut(docs: np.ndarray, data: np.ndarray, borders: np.ndarray, gone: np.ndarray) -> pa.Table:
+def _cut(docs: np.ndarray, data: np.ndarray, borders: np.ndarray, gone: np.ndarray | None = None) -> pa.Table:
     rows = []
     for doc, a, b in zip(docs.tolist(), borders[:-1].tolist(), borders[1:].tolist(), strict=True):
         own = gone[a:b]
