@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Kinds of spans in their order at one place; the last one comes from the guess cost.
@@ -142,11 +142,19 @@ def spans_of(text: str, guesses: GuessCost, secret_from: float = SECRET_FROM) ->
 
 
 def common_words(documents: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The ``size`` most frequent words of all texts with their ranks from 1, in lower case, of 3 letters or more."""
+    """The most frequent words of all texts with their ranks from 1, in lower case, of 3 letters or more.
+
+    At most ``size`` words; if they end among equally frequent ones, all of these stay
+    out. Needs a checkpoint folder.
+    """
     words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    counts = words.filter(F.length("word").between(3, _LONGEST_WORD)).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    return {row["word"]: rank for rank, row in enumerate(top, 1)}
+    counts = words.filter(F.length("word").between(3, _LONGEST_WORD)).groupBy("word").count().checkpoint()
+    # One row for each different count: few, whatever the number of words.
+    frequencies = counts.groupBy("count").agg(F.count("*").alias("words"))
+    as_frequent = frequencies.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    least = as_frequent.filter(F.col("words") <= size).agg(F.min("count")).first()[0]
+    found = counts.filter(F.col("count") >= F.lit(least)).collect() if least else []
+    return {row["word"]: rank for rank, row in enumerate(sorted(found, key=lambda row: (-row["count"], row["word"])), 1)}
 
 
 def find_secrets(documents: DataFrame, words: Mapping[str, int], secret_from: float = SECRET_FROM) -> DataFrame:
