@@ -14,7 +14,7 @@ along this path, and the component falls apart into pieces of at most half its w
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 #: Turn numbers that one task orders, and conversation ids that one text lists.
 TURN_SPAN = 1024
 ID_SPAN = 4096
+#: Components are large, and fewer than this, if they have more than one node in so many.
+MOST_LARGE = 10_000
 NODE = ["conv_id", "depth"]
 TOP = ["top_id", "top_depth"]
 _WORDS = r"[^\x20\x09-\x0D]+"
@@ -97,52 +99,70 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return named.unionByName(roots)
 
 
+def _cut_components(nodes: DataFrame, passed: DataFrame, values: list[str], least: float, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take the centroid out of every component of more than ``least`` nodes, and mark it ``is_cut``.
+
+    ``spread`` is applied to tables with one row for each of these components.
+    """
+    halves = nodes.groupBy(*TOP).agg((F.max("weight") / 2).alias("half"), F.count("*").alias("members")).filter(F.col("members") > least)
+    centroids = (
+        nodes.join(spread(halves), TOP)
+        .filter("weight > half")
+        .groupBy(*TOP, "half")
+        .agg(F.max_by("conv_id", "depth").alias("cut_id"), F.max("depth").alias("cut_depth"), F.min("weight").alias("cut_weight"))
+    )
+    is_cut = (F.col("conv_id") == F.col("cut_id")) & (F.col("depth") == F.col("cut_depth"))
+    # A node lies below the centroid if its path comes from there at the next depth.
+    moves = (F.col("depth") > F.col("cut_depth")) & (F.col("above_id") == F.col("cut_id"))
+    placed = (
+        nodes.join(spread(centroids), TOP, "left")
+        .withColumn("next_depth", F.col("cut_depth") + 1)
+        .join(passed, ["conv_id", "next_depth"], "left")
+        .select("*", *(F.coalesce(c, F.lit(False)).alias(name) for c, name in ((is_cut, "is_cut"), (moves, "moves"))))
+        .checkpoint()
+    )
+    totals = placed.filter("is_cut or moves").groupBy(*TOP).agg(*(F.sum(v).alias(f"{v}_total") for v in values))
+    on_path = ~F.col("is_cut") & ~F.col("moves") & (F.col("weight") > F.col("half"))
+    return (
+        placed.join(spread(totals), TOP, "left")
+        .select(
+            *NODE,
+            F.when(F.col("moves"), F.col("next_id")).otherwise(F.col("top_id")).alias("top_id"),
+            F.when(F.col("moves"), F.col("next_depth")).otherwise(F.col("top_depth")).alias("top_depth"),
+            (F.col("weight") - F.when(on_path, F.col("cut_weight")).otherwise(0)).alias("weight"),
+            *values,
+            *((F.col(f"{v}_below") + F.when(on_path | F.col("is_cut"), F.col(f"{v}_total")).otherwise(0)).alias(f"{v}_below") for v in values),
+            "is_cut",
+        )
+        .checkpoint()
+    )
+
+
 def subtree_sums(nodes: DataFrame, ancestors: DataFrame, values: list[str]) -> DataFrame:
     """``conv_id, depth`` and the sums of ``values`` over the subtree of every node of a forest.
 
     ``nodes`` has ``conv_id, depth``, the position of the node's tree top in ``top_id,
     top_depth``, its ``weight`` (everything below it included) and ``values``;
     ``ancestors`` has the node ``ancestor_id, depth`` that ``conv_id`` passes at every
-    depth. Rounds grow with the logarithm of the largest weight. Needs a checkpoint folder.
+    depth, and that node's parent ``above_id``. Rounds grow with the logarithm of the
+    largest weight. Needs a checkpoint folder.
+
+    Components with more than one node in ``MOST_LARGE`` are cut first. There are fewer
+    than ``MOST_LARGE`` of them, so their rows are sent to every task instead of bringing a
+    component into one. The others are too small to fill a task.
     """
     done = []
-    open_nodes = nodes.select(*NODE, *TOP, "weight", *values, *(F.lit(0).cast("long").alias(f"{v}_below") for v in values)).checkpoint()
-    while not open_nodes.isEmpty():
-        halves = open_nodes.groupBy(*TOP).agg((F.max("weight") / 2).alias("half"))
-        centroids = (
-            open_nodes.join(halves, TOP)
-            .filter("weight > half")
-            .groupBy(*TOP, "half")
-            .agg(F.max_by("conv_id", "depth").alias("cut_id"), F.max("depth").alias("cut_depth"), F.min("weight").alias("cut_weight"))
-        )
-        # Where each node's path passes the centroid's depth, and the depth after it.
-        passed = [ancestors.select("conv_id", F.col("depth").alias(f"{at}_depth"), F.col("ancestor_id").alias(f"{at}_at")) for at in ("cut", "next")]
-        placed = (
-            open_nodes.join(centroids, TOP)
-            .withColumn("next_depth", F.col("cut_depth") + 1)
-            .join(passed[0], ["conv_id", "cut_depth"], "left")
-            .join(passed[1], ["conv_id", "next_depth"], "left")
-            .withColumn("below", (F.col("depth") >= F.col("cut_depth")) & (F.col("cut_at") == F.col("cut_id")))
-        ).checkpoint()
-        totals = placed.filter("below").groupBy(*TOP).agg(*(F.sum(v).alias(f"{v}_total") for v in values))
-        is_cut = F.col("below") & (F.col("depth") == F.col("cut_depth"))
-        on_path = ~F.col("below") & (F.col("weight") > F.col("half"))
-        moves = F.col("below") & ~is_cut
-        step = (
-            placed.join(totals, TOP)
-            .select(
-                *NODE,
-                F.when(moves, F.col("next_at")).otherwise(F.col("top_id")).alias("top_id"),
-                F.when(moves, F.col("next_depth")).otherwise(F.col("top_depth")).alias("top_depth"),
-                (F.col("weight") - F.when(on_path, F.col("cut_weight")).otherwise(0)).alias("weight"),
-                *values,
-                *((F.col(f"{v}_below") + F.when(on_path | is_cut, F.col(f"{v}_total")).otherwise(0)).alias(f"{v}_below") for v in values),
-                is_cut.alias("is_cut"),
-            )
-            .checkpoint()
-        )
-        done.append(step.filter("is_cut").select(*NODE, *(F.col(f"{v}_below").alias(v) for v in values)))
-        open_nodes = step.filter("not is_cut")
+    passed = ancestors.select("conv_id", F.col("depth").alias("next_depth"), F.col("ancestor_id").alias("next_id"), "above_id")
+    zeros = [F.lit(0).cast("long").alias(f"{v}_below") for v in values]
+    open_nodes = nodes.select(*NODE, *TOP, "weight", *values, *zeros).checkpoint()
+    for least, spread in ((open_nodes.count() / MOST_LARGE, F.broadcast), (0.0, lambda rows: rows)):
+        while True:
+            step = _cut_components(open_nodes, passed, values, least, spread)
+            cut = step.filter("is_cut")
+            if cut.isEmpty():
+                break
+            done.append(cut.select(*NODE, *(F.col(f"{v}_below").alias(v) for v in values)))
+            open_nodes = step.filter("not is_cut").drop("is_cut")
     return reduce(DataFrame.unionByName, done) if done else nodes.select(*NODE, *values)
 
 
@@ -187,13 +207,16 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.sum(F.col("n_turns") - F.col("depth") + 1).alias("weight"),
     )
     nodes = nodes.checkpoint()
-    names = nodes.select("depth", "name", F.col("conv_id").alias("ancestor_id"))
+    parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("name").alias("above"), F.col("conv_id").alias("parent_conv_id"))
+    nodes = nodes.join(parents, ["depth", "above"], "left").drop("above").checkpoint()
+    root = nodes.filter("depth = 0").first()
     # One name may belong to very many rows; adaptive execution splits such a key.
+    names = nodes.select("depth", "name", F.col("conv_id").alias("ancestor_id"), F.col("parent_conv_id").alias("above_id"))
     ancestors = prefixes.select("conv_id", "depth", "n_turns", "name").join(names, ["depth", "name"]).drop("name").checkpoint()
-    parents = names.select((F.col("depth") + 1).alias("depth"), F.col("name").alias("above"), F.col("ancestor_id").alias("parent_conv_id"))
-    nodes = nodes.join(parents, ["depth", "above"], "left")
     children = (
-        nodes.groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")).agg(F.count("*").alias("n_children"))
+        nodes.filter("depth > 0")
+        .groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth"))
+        .agg(F.count("*").alias("n_children"))
     )
     nodes = nodes.join(children, NODE, "left").select(
         *NODE,
@@ -203,10 +226,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.when(F.col("n_children").isNull(), 1).otherwise(0).cast("long").alias("n_leaves"),
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
         "weight",
+        F.lit(root and root["conv_id"]).cast("long").alias("top_id"),
+        F.lit(0).cast("long").alias("top_depth"),
     )
     nodes = nodes.checkpoint()
-    root = nodes.filter("depth = 0").select(F.col("conv_id").alias("top_id"), F.col("depth").alias("top_depth"))
-    sums = subtree_sums(nodes.join(F.broadcast(root)), ancestors.drop("n_turns"), ["n_leaves", "saved_tokens"])
+    sums = subtree_sums(nodes, ancestors, ["n_leaves", "saved_tokens"])
     listed = (
         ancestors.filter("depth = n_turns")
         .groupBy(F.col("ancestor_id"), "depth", F.floor(F.col("conv_id") / ID_SPAN).alias("place"))
@@ -216,7 +240,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     ends = listed.repartition(*NODE).sortWithinPartitions(*NODE, "place").select(*NODE, "ids")
     ends = ends.mapInArrow(_digests, "conv_id long, depth long, ends_sha256 string")
     return (
-        nodes.drop("n_leaves", "saved_tokens", "weight")
+        nodes.drop("n_leaves", "saved_tokens", "weight", *TOP)
         .join(sums, NODE)
         .join(ends, NODE, "left")
         .withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())))
