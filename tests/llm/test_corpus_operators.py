@@ -257,6 +257,28 @@ def test_classifiers_on_held_out_texts(spark):
     assert all(0 <= x <= 1 for x in scored.values()) and len(scored) == len(texts) + len(ODD)
 
 
+def test_toxic_stems_are_found_in_inflected_words_and_late_in_long_texts(spark):
+    rng = random.Random(5)
+    texts, toxic = [], []
+    for i in range(600):
+        words = prose(rng, 80).split()
+        if i % 3 == 0:  # an invented stem with changing ends stands for a toxic word
+            words += ["grümbolf" + prose(rng, 1) for _ in range(4)]
+        texts.append(" ".join(words))
+        toxic.append((i, int(i % 3 == 0)))
+    late = prose(rng, 4000) + " " + " ".join("grümbolf" + prose(rng, 1) for _ in range(40))
+    docs = documents(spark, [*texts, late])
+    known = spark.createDataFrame(toxic, "doc_id long, label int").filter("doc_id % 7 != 1")
+    model = toxicity.fit_toxicity(docs, known)
+    scored = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(docs, model).collect()}
+    held = range(1, 600, 7)
+    assert sum((scored[i] >= 0.7) == (i % 3 == 0) for i in held) >= 0.95 * len(held)
+    assert scored[600] >= 0.7
+    one_class = toxicity.fit_toxicity(docs, known.filter("label = 0"))
+    assert toxicity.score_toxicity(docs, one_class).filter("toxicity >= 0.7").count() == 0
+    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.limit(0), known)).count() == 601
+
+
 def test_quality_learns_from_both_views(spark):
     rng = random.Random(6)
     rows = []
