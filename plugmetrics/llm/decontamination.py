@@ -1,8 +1,10 @@
 """Benchmark passages in training documents, also with other numbers and names.
 
 Texts are brought to a template: numbers, units after them and names inside
-sentences become typed placeholders, everything else lower-case words. Windows
-of template words are joined by hash with those of the benchmark. Windows on one
+sentences become typed placeholders, everything else lower-case words. A
+capitalised word that starts a sentence may be a name or not, so windows with one
+are hashed both ways. Windows of template words are joined by hash with those of
+the benchmark. Windows on one
 alignment count together, also when words were inserted or dropped between them,
 and enough of them must hold the original values, or each value must have been
 replaced by the same one throughout, as when a question was re-parameterised.
@@ -18,31 +20,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NAME, NUMBER, UNIT = "\x02", "\x03", "\x04"
+#: Leads a capitalised word at the start of a sentence.
+START = "\x05"
 _CAPITALISED = r"\p{Lu}\p{Ll}\p{L}*+(?: \p{Lu}\p{Ll}\p{L}*+)*+"
-#: Capitalised words after a lower-case word or a comma are one name; sentence starts are none.
+#: Capitalised words after a lower-case word or a comma are one name.
 _NAME = rf"(?<=[\p{{Ll}},;] )({_CAPITALISED})"
+_START = r"(?<![\p{Ll},;] )(?<![\p{L}\x02])(?=\p{Lu}\p{Ll})"
 _NUMBER = r"\d+(?:[.,:]\d+)*"
 #: Units that count only right after a number.
 _UNIT = (
     r"(?<=\d)( ?)(mm|cm|km|m|mg|kg|g|ml|l|ms|s|min|h|hours?|minutes?|seconds?|days?|weeks?|years?"
     r"|miles?|feet|inches|pounds?|dollars?|euros?|percent|%|\$|€|°C|kWh|W|V)(?![\p{L}\d])"
 )
-_WORD = rf"\x02{_CAPITALISED}|" r"\x04?\p{L}+|\x04[%$€°]+C?|\d+(?:[.,:]\d+)*"
+_WORD = rf"\x02{_CAPITALISED}|" r"[\x04\x05]?\p{L}+|\x04[%$€°]+C?|\d+(?:[.,:]\d+)*"
 
 
 def _marked(text: Column, name: str, unit: str) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, _NAME, name), _UNIT, unit)
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, _START, START), _NAME, name), _UNIT, unit)
 
 
 def marked_words(text: Column) -> Column:
-    """Words of a text; names and units start with their placeholder, numbers with a digit."""
+    """Words of a text; names, units and sentence starts begin with their mark, numbers with a digit."""
     return F.regexp_extract_all(_marked(text, f"{NAME}$1", f" {UNIT}$2"), F.lit(_WORD), F.lit(0))
 
 
 def template(text: Column) -> Column:
-    """The same words with placeholders for names, units and numbers, others in lower case."""
+    """The same words with placeholders for names, units and numbers, others in lower case; sentence starts keep their mark."""
     numbered = F.regexp_replace(_marked(text, NAME, f" {UNIT}"), _NUMBER, f" {NUMBER} ")
-    return F.regexp_extract_all(F.lower(numbered), F.lit(r"[\x02-\x04]|\p{L}+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(numbered), F.lit(r"[\x02-\x04]|\x05?\p{L}+"), F.lit(0))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -51,22 +56,41 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _window_hashes(words: Column, window: int) -> Column:
-    """Hash of every window of template words; fewer words have none."""
+    """Two hashes of every window of template words, with sentence starts as ``plain`` words and as ``named``."""
 
     def hashes(own: Column) -> Column:
+        def of(form: str, i: Column) -> Column:
+            return F.xxhash64(*(F.get(own, i + k)[form] for k in range(window))).alias(form)
+
         starts = F.sequence(F.lit(0), F.size(own) - window)
-        each = F.transform(starts, lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(window))))
-        return F.when(F.size(own) >= window, each).otherwise(F.array().cast("array<bigint>"))
+        each = F.transform(starts, lambda i: F.struct(of("plain", i), of("named", i)))
+        return F.when(F.size(own) >= window, each)
+
+    def forms(word: Column) -> Column:
+        plain = F.xxhash64(F.ltrim(word, F.lit(START)))
+        named = F.when(F.startswith(word, F.lit(START)), F.xxhash64(F.lit(NAME))).otherwise(plain)
+        return F.struct(plain.alias("plain"), named.alias("named"))
+
+    return _let(F.transform(words, forms), hashes)
 
-    return _let(F.transform(words, lambda word: F.xxhash64(word)), hashes)
+
+def _different(pair: Column) -> Column:
+    """Both hashes of a window, or one if they are equal."""
+    return F.when(pair["plain"] == pair["named"], F.array(pair["plain"])).otherwise(F.array(pair["plain"], pair["named"]))
 
 
 def _telling_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Benchmark windows of which at least half are literal words."""
     words = template(F.col("text"))
-    each = benchmark.select("item_id", words.alias("words"), F.posexplode(_window_hashes(words, window)).alias("item_at", "hash"))
-    literal = F.filter(F.slice("words", F.col("item_at") + 1, window), lambda x: ~x.isin(NAME, NUMBER, UNIT))
-    return each.filter(F.size(literal) * 2 >= window).select("item_id", "item_at", "hash")
+    each = benchmark.select("item_id", words.alias("words"), F.posexplode(_window_hashes(words, window)).alias("item_at", "pair"))
+    each = each.select("item_id", "item_at", "words", "pair", F.explode(_different(F.col("pair"))).alias("hash"))
+
+    def literal(word: Column) -> Column:
+        name = F.startswith(word, F.lit(START)) & (F.col("hash") != F.col("pair.plain"))
+        return ~(word.isin(NAME, NUMBER, UNIT) | name)
+
+    found = F.filter(F.slice("words", F.col("item_at") + 1, window), literal)
+    return each.filter(F.size(found) * 2 >= window).select("item_id", "item_at", "hash")
 
 
 def find_contamination(
@@ -81,7 +105,7 @@ def find_contamination(
     ``documents`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``. A
     document holds an item if windows on one alignment cover ``min_share`` of
     the item's windows, and as many have the item's own values or every value
-    has one replacement. An alignment
+    has one replacement. Equal numbers of one digit may be different values. An alignment
     goes on after inserted or dropped words, up to half the item's length at
     once. ``matched`` and ``share`` describe the best alignment. Texts of less than ``window``
     words, null texts and null ids take no part. The benchmark's windows go to
@@ -94,12 +118,11 @@ def find_contamination(
     if wanted.count() <= broadcast_windows:
         wanted = F.broadcast(wanted)
     totals = _telling_windows(benchmark, window).groupBy("item_id").agg(
-        F.count("*").alias("windows"), ((F.max("item_at") + window) / 2).alias("reach")
+        F.count_distinct("item_at").alias("windows"), ((F.max("item_at") + window) / 2).alias("reach")
     )
     shifts = (
-        documents.select(
-            "doc_id", F.posexplode(_window_hashes(template(F.col("text")), window)).alias("at", "hash")
-        )
+        documents.select("doc_id", F.posexplode(_window_hashes(template(F.col("text")), window)).alias("at", "pair"))
+        .select("doc_id", "at", F.explode(_different(F.col("pair"))).alias("hash"))
         .join(wanted, "hash")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("items"))
@@ -148,7 +171,7 @@ def _unchanged(window: int) -> Column:
     """How many windows match with the item's own values."""
 
     def same(place: Column) -> Column:
-        own, other = _both(place, window)
+        own, other = (F.transform(words, lambda word: F.ltrim(word, F.lit(START))) for words in _both(place, window))
         return own == other
 
     return F.size(F.filter("places", same))
@@ -160,5 +183,7 @@ def _consistent(window: int) -> Column:
     def pairs(place: Column) -> Column:
         return F.zip_with(*_both(place, window), lambda value, new: F.struct(value.alias("value"), new.alias("new")))
 
-    found = F.array_distinct(F.flatten(F.transform("places", pairs)))
+    # Numbers of one digit are often equal by chance, so each place of one is its own slot.
+    slots = F.filter(F.flatten(F.transform("places", pairs)), lambda pair: ~pair["value"].rlike(r"^\d$"))
+    found = F.array_distinct(slots)
     return _let(found, lambda own: F.size(F.array_distinct(own["value"])) == F.size(own))
