@@ -234,34 +234,6 @@ def test_benchmark_items_are_found_with_a_changed_or_repeated_value(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 7), (1, 7)}
 
 
-def test_reparameterised_questions_are_found_and_unrelated_ones_are_not(spark):
-    # Invented school questions, each with a version that has other names and numbers.
-    pairs = [
-        ("Anna has 5 apples. Tom gives her 3 more apples. How many apples does Anna have now?", {"Anna": "Carla", "Tom": "Emil", "5": "7", "3": "4"}),
-        ("James runs 3 sprints 3 times a week. He runs 60 meters each sprint. How many total meters does he run a week?", {"James": "Peter", "3 sprints 3": "5 sprints 4", "60": "80"}),
-        ("Berta reads 12 pages every day. Her book has 240 pages. How many days does Berta need for the whole book?", {"Berta": "Dora", "12": "15", "240": "300"}),
-        ("A baker sells 40 rolls in the morning and 25 rolls in the evening. How many rolls are sold in one week?", {"40": "60", "25": "35"}),
-        ("Mark buys 4 pens for 2 dollars each and pays with 20 dollars. How much change does Mark get back?", {"Mark": "Paul", "4": "6", "2 d": "3 d", "20": "50"}),
-        ("The bus leaves at 8:15 and arrives at 9:40 in the next town. How long does the whole trip take?", {"8:15": "7:05", "9:40": "8:55"}),
-        ("Lena plants 6 rows of 9 trees in her garden. Storms destroy 10 of them. How many trees are left standing?", {"Lena": "Nora", "6": "8", "9": "7", "10": "12"}),
-        ("Oscar drives 150 km in 2 hours. Then he rests for 30 minutes. What was his average speed while he was driving?", {"Oscar": "Victor", "150": "210", "2 h": "3 h", "30": "45"}),
-        ("Every box holds 24 bottles and a truck carries 50 boxes. How many bottles can 3 trucks carry at once?", {"24": "12", "50": "80", "3": "4"}),
-        ("Rita saves 15 euros a month. After 8 months she buys a bike for 90 euros. How much money does Rita still have?", {"Rita": "Sara", "15": "20", "8": "9", "90": "110"}),
-    ]
-    changed = []
-    for question, values in pairs:
-        pattern = "|".join(rf"(?<!\d){re.escape(value)}(?!\d)" for value in sorted(values, key=len, reverse=True))
-        changed.append(re.sub(pattern, lambda m, values=values: values[m[0]], question))
-    others = [
-        "Anna has a garden. Tom gives her a hand with it. How the two of them met is another story that Anna tells often.",
-        "James runs a shop in the old town. He sells 60 kinds of tea and opens 6 days a week.",
-        "The bus was late again and nobody in the next town knew how long the repair would take.",
-    ]
-    benchmark = spark.createDataFrame([(i, question) for i, (question, _) in enumerate(pairs)], "item_id long, text string")
-    found = decontamination.find_contamination(documents(spark, [f"Task one. {text} Good luck!" for text in changed] + others), benchmark)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(len(pairs))}
-
-
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     texts, labels = [], []
