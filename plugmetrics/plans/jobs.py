@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmetrics.operators import alignment, analytics, cells, energy, intervals, load, quality, sequence, tariff
+from plugmetrics.operators import alignment, analytics, cells, energy, intervals, load, medians, quality, sequence, tariff
 from plugmetrics.plans import export
 from plugmetrics.plans.report import report_results
 from plugmetrics.schema import GAP_RESULT, MEAN_RESULT, PEAK_RESULT, READING_COLUMNS, STDDEV_RESULT
-from plugmetrics.session import work_path
+from plugmetrics.session import checkpoint_root, work_path
 from plugmetrics.sources import landing, lines
 from plugmetrics.sources.readings import read_raw_lines, read_readings, read_result_parts
 
@@ -323,6 +323,12 @@ def house_load_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.house_load_prediction(read_readings(spark, data_dir))
 
 
+def high_load_plug_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each house's plugs whose median load of the last 24 hours is above that of all plugs, by hour."""
+    checkpoint_root(spark)
+    return medians.high_load_plug_share(read_readings(spark, data_dir))
+
+
 # Analytics.
 
 
