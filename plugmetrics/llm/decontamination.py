@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, also with other numbers and names.
 
 Texts are brought to a template: numbers, units after them and names inside
-sentences become typed placeholders, everything else lower-case words. Windows
+sentences become typed placeholders, everything else lower-case words. The first
+word of a sentence may be a name, so it is a placeholder of its own type. Windows
 of template words are joined by hash with those of the benchmark. Windows on one
 alignment count together, also when words were inserted or dropped between them,
 and enough of them must hold the original values, or each value must have been
@@ -17,9 +18,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NAME, NUMBER, UNIT = "\x02", "\x03", "\x04"
+NAME, NUMBER, UNIT, START = "\x02", "\x03", "\x04", "\x05"
 _CAPITALISED = r"\p{Lu}\p{Ll}\p{L}*+(?: \p{Lu}\p{Ll}\p{L}*+)*+"
-#: Capitalised words after a lower-case word or a comma are one name; sentence starts are none.
+#: The first word of the text or after the end of a sentence, in any case.
+_START = r"""(^[^\p{L}\d]*+|[.!?:]["')”]*+\s++["'(“]*+)(\p{L}++)"""
+#: Capitalised words after a lower-case word or a comma are one name.
 _NAME = rf"(?<=[\p{{Ll}},;] )({_CAPITALISED})"
 _NUMBER = r"\d+(?:[.,:]\d+)*"
 #: Units that count only right after a number.
@@ -27,22 +30,22 @@ _UNIT = (
     r"(?<=\d)( ?)(mm|cm|km|m|mg|kg|g|ml|l|ms|s|min|h|hours?|minutes?|seconds?|days?|weeks?|years?"
     r"|miles?|feet|inches|pounds?|dollars?|euros?|percent|%|\$|€|°C|kWh|W|V)(?![\p{L}\d])"
 )
-_WORD = rf"\x02{_CAPITALISED}|" r"\x04?\p{L}+|\x04[%$€°]+C?|\d+(?:[.,:]\d+)*"
+_WORD = rf"\x02{_CAPITALISED}|" r"[\x04\x05]?\p{L}+|\x04[%$€°]+C?|\d+(?:[.,:]\d+)*"
 
 
-def _marked(text: Column, name: str, unit: str) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, _NAME, name), _UNIT, unit)
+def _marked(text: Column, start: str, name: str, unit: str) -> Column:
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, _NAME, name), _START, start), _UNIT, unit)
 
 
 def marked_words(text: Column) -> Column:
-    """Words of a text; names and units start with their placeholder, numbers with a digit."""
-    return F.regexp_extract_all(_marked(text, f"{NAME}$1", f" {UNIT}$2"), F.lit(_WORD), F.lit(0))
+    """Words of a text; names, units and sentence starts begin with their placeholder, numbers with a digit."""
+    return F.regexp_extract_all(_marked(text, f"$1{START}$2", f"{NAME}$1", f" {UNIT}$2"), F.lit(_WORD), F.lit(0))
 
 
 def template(text: Column) -> Column:
-    """The same words with placeholders for names, units and numbers, others in lower case."""
-    numbered = F.regexp_replace(_marked(text, NAME, f" {UNIT}"), _NUMBER, f" {NUMBER} ")
-    return F.regexp_extract_all(F.lower(numbered), F.lit(r"[\x02-\x04]|\p{L}+"), F.lit(0))
+    """The same words with placeholders for sentence starts, names, units and numbers, others in lower case."""
+    numbered = F.regexp_replace(_marked(text, f"$1{START}", NAME, f" {UNIT}"), _NUMBER, f" {NUMBER} ")
+    return F.regexp_extract_all(F.lower(numbered), F.lit(r"[\x02-\x05]|\p{L}+"), F.lit(0))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,7 +68,7 @@ def _telling_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Benchmark windows of which at least half are literal words."""
     words = template(F.col("text"))
     each = benchmark.select("item_id", words.alias("words"), F.posexplode(_window_hashes(words, window)).alias("item_at", "hash"))
-    literal = F.filter(F.slice("words", F.col("item_at") + 1, window), lambda x: ~x.isin(NAME, NUMBER, UNIT))
+    literal = F.filter(F.slice("words", F.col("item_at") + 1, window), lambda x: ~x.isin(NAME, NUMBER, UNIT, START))
     return each.filter(F.size(literal) * 2 >= window).select("item_id", "item_at", "hash")
 
 
@@ -81,7 +84,7 @@ def find_contamination(
     ``documents`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``. A
     document holds an item if windows on one alignment cover ``min_share`` of
     the item's windows, and as many have the item's own values or every value
-    has one replacement. An alignment
+    has one replacement. Equal numbers of one digit may be different values. An alignment
     goes on after inserted or dropped words, up to half the item's length at
     once. ``matched`` and ``share`` describe the best alignment. Texts of less than ``window``
     words, null texts and null ids take no part. The benchmark's windows go to
@@ -160,5 +163,7 @@ def _consistent(window: int) -> Column:
     def pairs(place: Column) -> Column:
         return F.zip_with(*_both(place, window), lambda value, new: F.struct(value.alias("value"), new.alias("new")))
 
-    found = F.array_distinct(F.flatten(F.transform("places", pairs)))
+    # Numbers of one digit are often equal by chance, so each place of one is its own slot.
+    slots = F.filter(F.flatten(F.transform("places", pairs)), lambda pair: ~pair["value"].rlike(r"^\d$"))
+    found = F.array_distinct(slots)
     return _let(found, lambda own: F.size(F.array_distinct(own["value"])) == F.size(own))
