@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugmetrics.llm.sampling import labelled_texts
+from plugmetrics.llm.sampling import labelled_rows
 
 UNDETERMINED = "und"
 RESULT = "language string, score double, accepted boolean"
@@ -32,17 +32,34 @@ def letters(text: str) -> bytes:
     return kept if kept.strip() and _LETTER.search(text) else b""
 
 
+def _pieces(text: Column, pieces: int, piece_chars: int) -> Column:
+    """Stretches at even distances over the whole text; all of it if it is short."""
+    length = F.length(text)
+    size = F.least(F.lit(piece_chars), F.ceil(length / pieces).cast("int"))
+    start = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.floor(length * i / pieces).cast("int") + 1)
+    return F.transform(start, lambda at: F.substr(text, at, size))
+
+
 def language_dictionaries(
-    documents: DataFrame, labels: DataFrame, per_language: int = 600, text_chars: int = 2000, dictionary_bytes: int = 112 << 10
+    documents: DataFrame,
+    labels: DataFrame,
+    per_language: int = 600,
+    dictionary_bytes: int = 112 << 10,
+    pieces: int = 8,
+    piece_chars: int = 250,
 ) -> dict[str, bytes]:
-    """Sample text of each language in ``labels`` (``doc_id``, ``label``), shortened to a dictionary's size."""
-    parts: dict[str, list[bytes]] = {}
-    for text, language in labelled_texts(documents, labels, per_language, text_chars):
-        if own := letters(text):
-            parts.setdefault(language, []).append(own)
-    # An even share of every text, so that long ones don't fill the dictionary.
-    size = {k: max(64, dictionary_bytes // len(v)) for k, v in parts.items()}
-    return {k: b" ".join(x[: size[k]] for x in v)[:dictionary_bytes] for k, v in parts.items()}
+    """A dictionary for each language in ``labels`` (``doc_id``, ``label``), from ``per_language`` of its texts at most.
+
+    Every sampled text gives an even share, taken from ``pieces`` places all over it.
+    """
+    texts = documents.filter(F.col("text").isNotNull()).select("doc_id", _pieces(F.col("text"), pieces, piece_chars).alias("pieces"))
+    rows = labelled_rows(texts, labels, per_language).select("label", "pieces").distinct().collect()
+    parts: dict[str, list[list[bytes]]] = {}
+    for language, own in sorted(tuple(row) for row in rows):
+        if any(found := [letters(piece) for piece in own]):
+            parts.setdefault(language, []).append(found)
+    size = {k: max(64, dictionary_bytes // len(v)) // pieces for k, v in parts.items()}
+    return {k: b" ".join(piece[: size[k]] for own in v for piece in own)[:dictionary_bytes] for k, v in parts.items()}
 
 
 def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02) -> DataFrame:

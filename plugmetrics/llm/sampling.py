@@ -36,15 +36,3 @@ def labelled_rows(documents: DataFrame, labels: DataFrame, per_label: int, salt:
     )
     # At most per_label rows a label: small enough to send to every task.
     return documents.join(F.broadcast(chosen), "doc_id")
-
-
-def labelled_texts(
-    documents: DataFrame, labels: DataFrame, per_label: int, text_chars: int, salt: int = 0
-) -> list[tuple[str, object]]:
-    """Sampled ``(text, label)`` pairs; equal texts of a label count once, null texts not at all.
-
-    At most ``text_chars`` characters of a sampled text are used.
-    """
-    texts = documents.select("doc_id", F.substring("text", 1, text_chars).alias("text")).filter(F.col("text").isNotNull())
-    rows = labelled_rows(texts, labels, per_label, salt).select("text", "label").distinct().collect()
-    return sorted(((row["text"], row["label"]) for row in rows), key=lambda pair: (str(pair[1]), pair[0]))
