@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from plugmetrics.llm import exchange
 from plugmetrics.llm.arrays import mix, text_blocks, word_hashes
 from plugmetrics.llm.components import connected_components
+from plugmetrics.llm.selection import with_ids
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -362,7 +363,12 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
                 yield exchange.deal(exchange.bucket_of(key, buckets), key, node[owner], np.diff(starts)[owner])
 
     def meet(table: pa.Table) -> pa.Table:
-        pairs = _meetings(*exchange.received(table), percent).view(np.int64)
+        pairs = _meetings(*exchange.received(table), percent)
+        return exchange.table([exchange.deal(exchange.bucket_of(mix(pairs[:, 0]) ^ pairs[:, 1], buckets // 4), pairs[:, 0], pairs[:, 1])])
+
+    def distinct(table: pa.Table) -> pa.Table:
+        """Similar sets meet in many lists; each pair is told once."""
+        pairs = np.unique(np.stack(exchange.received(table)[:2], axis=1), axis=0).view(np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -386,14 +392,14 @@ def find_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     )
     shared = _shared_elements(source, words, buckets)
     likely = sets.join(shared, F.col("first_id") == F.col("doc")).filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
-    candidates = source.join(likely.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    meetings = candidates.mapInArrow(index, exchange.PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long")
-    clusters = connected_components(meetings)
-    members = clusters.join(sets, "node").select("node", F.col("component").alias("cluster"), F.col("first_id").alias("doc_id"), "n_shingles")
+    candidates = with_ids(source, likely.select(F.col("first_id").alias("doc_id")).distinct().checkpoint())
+    meetings = candidates.mapInArrow(index, exchange.PACKED).groupBy("bucket").applyInArrow(meet, exchange.PACKED)
+    clusters = connected_components(meetings.groupBy("bucket").applyInArrow(distinct, "a long, b long"))
+    members = clusters.join(sets, "node").select("node", F.col("component").alias("cluster"), F.col("first_id").alias("doc_id"), "n_shingles").checkpoint()
     large = members.groupBy("cluster").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
     large = large.filter(F.col("n_shingles") > task_shingles).checkpoint()
     # One text for each set; a repeated id may bring others, which the set's number tells apart.
-    texts = source.join(members.drop("n_shingles"), "doc_id").mapInArrow(contents, "cluster long, node long, first_id long, grams binary").dropDuplicates(["node"])
+    texts = with_ids(source, members.drop("n_shingles")).mapInArrow(contents, "cluster long, node long, first_id long, grams binary").dropDuplicates(["node"])
     divided = not large.isEmpty()
     if divided:
         texts = texts.checkpoint()

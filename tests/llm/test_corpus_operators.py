@@ -15,6 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plugmetrics.llm import (
@@ -27,9 +28,11 @@ from plugmetrics.llm import (
     packing,
     quality,
     repeated_text,
+    selection,
     token_counts,
     toxicity,
 )
+from plugmetrics.llm.components import connected_components
 from plugmetrics.session import checkpoint_root
 
 ODD = [None, "", "   \n ", "a", "A  b", " \x1c x", "don't 's", "x <|endoftext|> y", "中文 é ß 12", " \t", "word " * 9000]
@@ -328,3 +331,26 @@ def test_pipeline_runs_on_stored_documents(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, data_dir)
     assert 0 < packed.select("doc_id").distinct().count() <= spark.read.parquet(f"{data_dir}/documents.parquet").count()
+
+
+def test_documents_are_chosen_by_id_without_shuffling_the_others(spark):
+    """Also with bitmaps so full that most ids look wanted; ids may repeat or be missing."""
+    rows = spark.createDataFrame([(i % 50_000 if i % 7 else None, str(i)) for i in range(60_000)], "doc_id long, text string")
+    ids = spark.range(0, 50_000, 3).select(F.col("id").alias("doc_id"))
+    expected = {row for row in map(tuple, rows.collect()) if row[0] is not None and row[0] % 3 == 0}
+    for most in (1, 64):
+        kept = selection.without_ids(rows, ids, most)
+        assert {tuple(row) for row in selection.with_ids(rows, ids, most).collect()} == expected
+        assert kept.count() == 60_000 - len(expected)
+        assert kept.filter("doc_id % 3 = 0").count() == 0
+
+
+def test_each_pair_of_similar_sets_is_told_once(spark, monkeypatch):
+    """Texts made up for the test: near copies meet in dozens of lists."""
+    told = []
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda edges: told.append(edges.collect()) or connected_components(edges))
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:place], "new", *words[place + 1 :]]) for place in range(0, 200, 10)]
+    found = near_duplicates.find_near_duplicates(documents(spark, texts), 5, 80).collect()
+    assert len({row["component_id"] for row in found}) == 1
+    assert told[0] and len(told[0]) == len(set(told[0]))
