@@ -4,8 +4,8 @@ The feed re-sends readings (exact copies sharing an id), delivers some hours
 late, and carries nulls, NaN, infinities and unknown property codes. These
 reports find and count such rows without changing the readings themselves.
 
-Deduplication is an aggregate on ``id``: copies are merged map-side before the
-shuffle, so an id sent very many times costs no more than one row per task.
+Deduplication is an aggregate on ``id``. Nearly all ids are different, so rows are
+first dealt by id to as many tasks as the table needs; each then keeps its share only.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmetrics.functions.time import epoch_day
+from plugmetrics.operators.spread import tasks_for
 from plugmetrics.schema import HOUSEHOLD_METER, LOAD, READING_COLUMNS, WORK
 
 # Id blocks for the arrival-order scan of late_readings: each block is one
@@ -23,7 +24,7 @@ ID_BLOCK = 1 << 20
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct id, all seven columns (copies are identical)."""
-    return readings.select(*READING_COLUMNS).dropDuplicates(["id"])
+    return readings.select(*READING_COLUMNS).repartition(tasks_for(readings), "id").dropDuplicates(["id"])
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
