@@ -30,7 +30,9 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Ids received more than once, with their house and number of copies."""
     return (
-        readings.groupBy("id")
+        readings.select("id", "house_id")
+        .repartition(tasks_for(readings), "id")
+        .groupBy("id")
         .agg(F.first("house_id").alias("house_id"), F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
