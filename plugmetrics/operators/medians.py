@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plugmetrics.operators.load import load_readings
 from plugmetrics.operators.sequence import time_bucket
+from plugmetrics.operators.spread import tasks_for
 from plugmetrics.schema import HOUSEHOLD_METER
 
 HOUR = 3600
@@ -25,7 +26,8 @@ NARROWING = (1.0, 0.001)
 def distinct_loads(readings: DataFrame) -> DataFrame:
     """Usable load readings without re-sent copies, with the clock hour number ``hour``."""
     hour = time_bucket("ts", HOUR).alias("hour")
-    return load_readings(readings).select("id", *HOUSEHOLD_METER, hour, "value").distinct()
+    loads = load_readings(readings).select("id", *HOUSEHOLD_METER, hour, "value")
+    return loads.repartition(tasks_for(readings), "id").distinct()
 
 
 def _windows_of(hour: Column, hours: int) -> Column:
@@ -85,7 +87,9 @@ def high_load_plug_share(readings: DataFrame, hours: int = WINDOW_HOURS) -> Data
     for i in range(1, hours + 1):
         high = value > F.col(f"limit{i}")
         sides += [F.count(F.when(~high, 1)).alias(f"n{i}"), F.max(F.when(~high, value)).alias(f"low{i}"), F.min(F.when(high, value)).alias(f"high{i}")]
-    hourly = loads.join(limits, "hour").groupBy(*HOUSEHOLD_METER, "hour").agg(F.count("*").alias("n"), *sides)
+    # A meter's hour takes three figures for each window: a task keeps them for its own meters and hours only.
+    by_meter = loads.repartition(tasks_for(readings), *HOUSEHOLD_METER, "hour")
+    hourly = by_meter.join(limits, "hour").groupBy(*HOUSEHOLD_METER, "hour").agg(F.count("*").alias("n"), *sides)
     each = F.array(*(
         F.struct((F.col("hour") + i).alias("end"), F.col(f"n{i}").alias("below"), F.col(f"low{i}").alias("low"), F.col(f"high{i}").alias("high"))
         for i in range(1, hours + 1)

@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 from statistics import median
 
+from plugmetrics.operators import spread
 from plugmetrics.operators.medians import distinct_loads, high_load_plug_share, window_medians
+from plugmetrics.operators.quality import dedupe_readings, duplicate_readings
 from plugmetrics.schema import READINGS_SCHEMA
 
 
@@ -47,3 +49,11 @@ def test_window_medians_and_plug_shares_equal_sorted_windows(spark):
 
 def test_no_readings_give_no_rows(spark):
     assert high_load_plug_share(spark.createDataFrame([], READINGS_SCHEMA)).count() == 0
+
+
+def test_tasks_grow_with_the_readings(spark, monkeypatch):
+    readings = spark.createDataFrame(made_up_rows(), READINGS_SCHEMA)
+    monkeypatch.setattr(spread, "TASK_ROWS", 10)
+    tasks = readings.count() // 10 + 1
+    for rows in (distinct_loads(readings), dedupe_readings(readings), duplicate_readings(readings)):
+        assert rows.rdd.getNumPartitions() == tasks
