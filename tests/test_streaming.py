@@ -149,6 +149,23 @@ def test_landing_takes_each_matching_path_once(spark):
     assert sorted((r.id, r.day) for r in landed.collect()) == [(1, 18687), (5, 18687)]
 
 
+def test_streams_by_name_take_every_file_once_in_batches_of_its_own(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up reading files whose names end in a digit, a letter, a sign or nothing.
+    names = ["plugs_.csv", "plugs_0.csv", "plugs_10.csv", "plugs_7.csv", "plugs_a.csv", "plugs_7-.csv"]
+    for i, name in enumerate([*names, "plugs_1.csv.bak", ".plugs_1.csv"]):
+        _write_file(f"{base}/landing/{i % 2}/{name}", f"{i},1614556800,1.5,1,0,0,0\nbad\n", int(time.time()) - 600)
+    for _ in range(2):
+        landing.ingest_directory(
+            spark, f"{base}/landing", f"{base}/readings", f"{base}/bad", f"{base}/ckpt", shares=landing.READING_FILE_SHARES
+        )
+    rows = spark.read.parquet(f"{base}/readings").collect()
+    assert sorted((r.id, r.line_no, r.file_path.split("/")[-1]) for r in rows) == [(i, 1, name) for i, name in enumerate(names)]
+    assert len({(r.share, r.batch) for r in rows}) == len(names)
+    assert len({r.share for r in rows}) == 3
+    assert [r.line_no for r in spark.read.parquet(f"{base}/bad").collect()] == [2] * len(names)
+
+
 def test_stream_ingest_lines_writes_each_line_once(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up landed lines, some malformed on purpose.
