@@ -3,7 +3,8 @@
 Word counts cover all training documents. Words with at least a fixed share of
 all tokens are few by definition and go to every task with their counts; the
 counts of all others stay distributed, and documents' rare words are sent to
-them. The network is fitted on a bounded sample of training documents.
+them. The network finds its starting weights on some training documents; then every
+task trains it on its share of all of them, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from plugmetrics.llm.sampling import labelled_rows
 FREQUENT = 1 << 17
 #: Key of the token that ends every text.
 END_KEY = np.uint64(recurrent.RARE_CLASSES - 1)
+#: Symbols that a task holds before it trains on them, and parts in which weights are averaged.
+LINE_SYMBOLS, WEIGHT_PARTS = 1 << 20, 64
 SCORES = "row long, n_tokens long, n_known long, sent long, base double, score double"
 
 #: Shape of a word by its last byte: five ASCII groups, digits, marks, other scripts.
@@ -140,8 +143,49 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     return Vocabulary(keys, own, int(by_shape[0].sum()), int(by_shape[1].sum()), by_shape)
 
 
-def fit_network(documents: DataFrame, vocabulary: Vocabulary, sample_texts: int = 3000, sample_tokens: int = 1_500_000) -> dict:
-    """Train the network on at most ``sample_texts`` documents and about ``sample_tokens`` tokens."""
+def fit_network(documents: DataFrame, vocabulary: Vocabulary) -> dict:
+    """Train the network on every token of the documents.
+
+    Each task passes once over its own share, from the same starting weights. Their mean,
+    weighted by tokens, is the result, so no task or driver holds more than its share.
+    """
+    start = starting_weights(documents, vocabulary)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = recurrent.Adam({name: value.copy() for name, value in start.items()})
+        held: list[np.ndarray] = []
+        learned = 0
+        for batch in batches:
+            for _, _, data, borders in text_blocks(batch["text"]):
+                held.append(vocabulary.look_up(word_keys(data, borders)[0])[0])
+                if sum(map(len, held)) >= LINE_SYMBOLS:
+                    learned += recurrent.learn_once(steps, np.concatenate(held))
+                    held = []
+        if held:
+            learned += recurrent.learn_once(steps, np.concatenate(held))
+        if learned:
+            weights = np.concatenate([value.ravel() for value in steps.model.values()])
+            parts = [(part * np.float64(learned)).tobytes() for part in np.array_split(weights, WEIGHT_PARTS)]
+            yield pa.record_batch([pa.array(range(WEIGHT_PARTS)), pa.array([learned] * WEIGHT_PARTS), pa.array(parts)], names=["part", "tokens", "weights"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py()) for part in table["weights"])
+        return pa.table({"part": table["part"][:1], "tokens": [sum(table["tokens"].to_pylist())], "weights": [total.tobytes()]})
+
+    packed = "part long, tokens long, weights binary"
+    rows = documents.select("text").mapInArrow(learn, packed).groupBy("part").applyInArrow(add, packed).collect()
+    if not rows:
+        return start
+    mean = np.concatenate([np.frombuffer(row["weights"]) / row["tokens"] for row in sorted(rows, key=lambda row: row["part"])])
+    cuts = np.cumsum([value.size for value in start.values()])[:-1]
+    return {
+        name: part.reshape(value.shape).astype(np.float32)
+        for (name, value), part in zip(start.items(), np.split(mean, cuts), strict=True)
+    }
+
+
+def starting_weights(documents: DataFrame, vocabulary: Vocabulary, sample_texts: int = 3000, sample_tokens: int = 1_500_000) -> dict:
+    """Weights to train on from: fitted on at most ``sample_texts`` documents and about ``sample_tokens`` tokens."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -103,21 +103,47 @@ def train(
     line = np.tile(line, -(-streams * (window + 1) // len(line)))
     length = len(line) // streams
     grid = line[: length * streams].reshape(streams, length)
-    moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in model.items()}
+    steps = Adam(model)
     h, at = np.zeros((streams, HIDDEN), np.float32), 0
     for update in range(1, updates + 1):
         if at + window + 1 > length:
             h, at = np.zeros_like(h), 0
         gradients, h = _gradients(model, grid[:, at : at + window + 1], h)
         at += window
-        step = rate * min(1.0, update / 20) * (1 - 0.9 * update / updates)
+        steps.take(gradients, rate * min(1.0, update / 20) * (1 - 0.9 * update / updates))
+    return model
+
+
+class Adam:
+    """Adam steps that change the weights of ``model`` in place."""
+
+    def __init__(self, model: dict[str, np.ndarray]) -> None:
+        self.model, self.taken = model, 0
+        self.moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in model.items()}
+
+    def take(self, gradients: dict[str, np.ndarray], step: float) -> None:
+        self.taken += 1
         for name, gradient in gradients.items():
-            first, second = moments[name]
+            first, second = self.moments[name]
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient**2 - second)
-            fit = step * (first / (1 - 0.9**update)) / (np.sqrt(second / (1 - 0.99**update)) + 1e-6)
-            model[name] -= fit.astype(np.float32)
-    return model
+            fit = step * (first / (1 - 0.9**self.taken)) / (np.sqrt(second / (1 - 0.99**self.taken)) + 1e-6)
+            self.model[name] -= fit.astype(np.float32)
+
+
+def learn_once(steps: Adam, line: np.ndarray, streams: int = 512, window: int = 20, rate: float = 0.002) -> int:
+    """Train on every symbol of ``line``, texts laid end to end, in one pass over parallel streams; returns their number."""
+    symbols = len(line)
+    streams = max(1, min(streams, len(line) // (window + 1)))
+    # The first stream starts with the end of a text; each other one with the last symbol of the stream before it.
+    length = -(-len(line) // streams)
+    line = np.append(END, np.resize(line, streams * length))
+    grid = np.stack([line[i * length : (i + 1) * length + 1] for i in range(streams)])
+    h = np.zeros((streams, HIDDEN), np.float32)
+    for at in range(0, length, window):
+        gradients, h = _gradients(steps.model, grid[:, at : at + window + 1], h)
+        steps.take(gradients, rate * min(1.0, (steps.taken + 1) / 20))
+    return symbols
 
 
 def _gradients(model: dict, grid: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
@@ -148,14 +174,19 @@ def _gradients(model: dict, grid: np.ndarray, h: np.ndarray) -> tuple[dict, np.n
         gradients["word"][k], gradients["word_bias"][k] = states[rows].T @ error, error.sum(axis=0)
         back[rows] += error @ model["word"][k].T
     later = np.zeros((streams, HIDDEN), np.float32)
+    inputs = np.empty((steps, streams, 3 * HIDDEN), np.float32)
     for t in reversed(range(steps)):
         before, z, r, n, u, _ = trace[t]
         d = later + back[t * streams : (t + 1) * streams]
         dn = d * (1 - z) * (1 - n**2)
         dz, dr = d * (before - n) * z * (1 - z), dn * u * r * (1 - r)
         du = np.concatenate([dz, dr, dn * r], axis=1)
-        np.add.at(gradients["inputs"], grid[:, t], np.concatenate([dz, dr, dn], axis=1))
+        inputs[t] = np.concatenate([dz, dr, dn], axis=1)
         gradients["state"] += before.T @ du
         later = np.where((grid[:, t] == END)[:, None], np.float32(0), d * z + du @ model["state"].T)
+    read = grid[:, :-1].T.ravel()
+    order = np.argsort(read, kind="stable")
+    symbols, first = np.unique(read[order], return_index=True)
+    gradients["inputs"][symbols] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
     size = np.sqrt(sum(float((gradient**2).sum()) for gradient in gradients.values()))
     return {name: gradient / max(1.0, size) for name, gradient in gradients.items()}, h

@@ -147,6 +147,23 @@ def test_language_model_counts_exactly_and_beats_frequencies(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = documents(spark, [prose(rng, 40) for _ in range(60)] + ODD).select("doc_id", "text").repartition(3, "doc_id")
+    counts = language_model.count_words(docs, 4).checkpoint()
+    vocabulary = language_model.vocabulary_of(counts)
+    start = language_model.recurrent.new_model(vocabulary.symbol_counts)
+    monkeypatch.setattr(language_model, "starting_weights", lambda *_: start)
+
+    def likelihood(model):
+        keys, cuts = language_model.word_keys(*texts)
+        return language_model.recurrent.score_texts(model, vocabulary.look_up(keys)[0], cuts).sum()
+
+    rows = [(row["text"] or "").encode() for row in docs.collect()]
+    texts = np.frombuffer(b"".join(rows), np.uint8), np.append(0, np.cumsum([len(row) for row in rows]))
+    assert likelihood(language_model.fit_network(docs, vocabulary)) > likelihood(start)
+
+
 def test_packing_keeps_every_id_and_fills_sequences(spark):
     rng = random.Random(7)
     texts = [prose(rng, rng.randint(1, 300)) for _ in range(120)] + ODD
