@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plugmetrics.functions.time import day_of_week, epoch_day, is_peak, time_slot, week_start
-from plugmetrics.operators import energy, load, tariff
+from plugmetrics.operators import energy, load, quality, spread, tariff
 from plugmetrics.operators.sequence import counter_resets, load_sessions, reporting_gaps
 from plugmetrics.schema import READINGS_SCHEMA
 from plugmetrics.sources.lines import judge_lines
@@ -197,3 +197,12 @@ def test_report_in_zero_row_mode_counts_bad_lines_as_zero_readings(spark, tmp_pa
     assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == 2
     assert sorted(p.name for p in (tmp_path / "a").iterdir()) == [
         "quarantine", "query1output", "query2mean", "query2standardDeviation", "query3"]
+
+
+def test_removing_copies_takes_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 100)
+    rows = [(i % 2500, 1614556800 + i % 2500, 1.5, i % 2, 0, 0, i % 2) for i in range(5000)]
+    readings = spark.createDataFrame(rows, READINGS_SCHEMA)
+    assert quality.dedupe_readings(readings).rdd.getNumPartitions() == 51
+    counted = quality.meter_inventory(readings).orderBy("house_id").collect()
+    assert [(r["house_id"], r["work_readings"], r["load_readings"]) for r in counted] == [(0, 1250, 0), (1, 0, 1250)]
