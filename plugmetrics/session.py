@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/plugmetrics/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: int):
+    """Run the block with another value of a session setting that has a default."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

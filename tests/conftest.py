@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import tempfile
@@ -23,6 +24,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{scratch}/events")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("plugmetrics-tests")
@@ -32,6 +34,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", f"file://{scratch}/events")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.compress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -39,6 +45,20 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def new_events(spark):
+    """A function that returns Spark's log entries of one kind since the test began."""
+    folder = Path(spark.conf.get("spark.eventLog.dir").removeprefix("file://"))
+
+    def entries() -> list[dict]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        # The last line may still be in the making.
+        return [json.loads(line) for log in folder.iterdir() for line in log.read_text().split("\n")[:-1]]
+
+    before = len(entries())
+    return lambda kind: [entry for entry in entries()[before:] if entry["Event"].endswith(kind)]
+
+
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
